@@ -60,3 +60,12 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for e in sorted(entries):
             h.update(repr(e).encode())
     return h.hexdigest()[:20]
+
+
+def completed_output(spark: SparkSession, base: str) -> str | None:
+    """A folder directly under ``base`` that a finished Spark write left (it holds ``_SUCCESS``)."""
+    fs, hpath = _hadoop_path(spark, f"{base.rstrip('/')}/*/_SUCCESS")
+    found = fs.globStatus(hpath)
+    if not found:
+        return None
+    return sorted(st.getPath().getParent().toString() for st in found)[0]
