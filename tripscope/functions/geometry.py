@@ -80,12 +80,14 @@ def close_ring(ring: Column) -> Column:
     ).otherwise(ring)
 
 
-def part_edges(rings: Column) -> Column:
-    """Non-horizontal edges of all rings of a part, each ordered so y1 < y2.
+def part_edges(rings: Column, *, keep_horizontal: bool = False) -> Column:
+    """Edges of all rings of a part, each ordered so y1 <= y2.
 
     Every ring contributes the edge from each vertex to the next and from
     the last back to the first; on a closed ring that last edge has zero
-    length and is dropped with the horizontal ones.
+    length. Horizontal (and zero-length) edges never change a crossing
+    count and are dropped unless ``keep_horizontal`` asks for every edge,
+    as a test of whether the boundary passes through a region needs.
     """
 
     def ring_edges(r: Column) -> Column:
@@ -106,8 +108,9 @@ def part_edges(rings: Column) -> Column:
             F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")
         )
 
-    edges = F.flatten(F.transform(F.coalesce(rings, F.array().cast("array<array<struct<lon:double,lat:double>>>")), ring_edges))
-    return F.filter(edges, lambda e: e["y1"] < e["y2"])
+    empty = F.array().cast("array<array<struct<lon:double,lat:double>>>")
+    edges = F.flatten(F.transform(F.coalesce(rings, empty), ring_edges))
+    return edges if keep_horizontal else F.filter(edges, lambda e: e["y1"] < e["y2"])
 
 
 def crosses(x: Column, y: Column, e: Column) -> Column:

@@ -19,14 +19,14 @@ def strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def parse_int(c: Column) -> Column:
+def parse_int(c: Column, *, stripped: bool = False) -> Column:
     """Text to int, or null. Accepts an optional sign; '1.0' and '1e3' are not integers."""
-    return strip(c).try_cast("int")
+    return (c if stripped else strip(c)).try_cast("int")
 
 
-def parse_double(c: Column) -> Column:
+def parse_double(c: Column, *, stripped: bool = False) -> Column:
     """Text to double, or null. Accepts decimal and exponent notation, NaN and Infinity."""
-    return strip(c).try_cast("double")
+    return (c if stripped else strip(c)).try_cast("double")
 
 
 def parse_finite_double(c: Column) -> Column:
@@ -35,15 +35,16 @@ def parse_finite_double(c: Column) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) < float("inf")), v)
 
 
-def parse_timestamp(c: Column) -> Column:
+def parse_timestamp(c: Column, *, stripped: bool = False) -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss' as a wall-clock TIMESTAMP_NTZ, or null.
 
     The value must be exactly that layout (a 'T' separator, fractions or a
     missing zero do not parse) and a real calendar date and time. The
     result does not depend on the session time zone, so a time inside a
-    daylight-saving gap keeps its hour.
+    daylight-saving gap keeps its hour. Pass ``stripped=True`` when white
+    space is already removed, so the trim is not repeated per component.
     """
-    s = strip(c)
+    s = c if stripped else strip(c)
     parts = [F.substring(s, pos, n).cast("int") for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))]
     seconds = F.substring(s, 18, 2).cast("decimal(8,6)")
     return F.when(

@@ -54,6 +54,7 @@ def cell_index(parts: DataFrame, keys: list[str], cell_deg: float = CELL_DEG) ->
         *keys,
         "part_no",
         part_edges(F.col("rings")).alias("all_edges"),
+        part_edges(F.col("rings"), keep_horizontal=True).alias("outline"),
         envelope(F.flatten(F.col("rings"))).alias("env"),
     ).where(F.size("all_edges") > 0)
     cells = (
@@ -83,7 +84,7 @@ def cell_index(parts: DataFrame, keys: list[str], cell_deg: float = CELL_DEG) ->
         "part_no",
         "cx",
         "cy",
-        F.exists("all_edges", touches_cell).alias("boundary"),
+        F.exists("outline", touches_cell).alias("boundary"),
         F.filter("all_edges", relevant).alias("cell_edges"),
     ).withColumn("centre_inside", inside_edges(cx_mid, cy_mid, F.col("cell_edges")))
     return classified.where(F.col("boundary") | F.col("centre_inside")).select(

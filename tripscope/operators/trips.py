@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripscope.config import LANDMARK, MONDAY_TO_SATURDAY, USED_FIELDS, Box
 from tripscope.functions.geometry import in_box, point
-from tripscope.functions.parsing import parse_double, parse_int, parse_timestamp
+from tripscope.functions.parsing import parse_double, parse_int, parse_timestamp, strip
 from tripscope.functions.temporal import hour_of, on_days
 from tripscope.schemas import REJECT_RAW_COLUMNS, TRIP_COLUMNS
 
@@ -34,8 +34,38 @@ def project_trips(raw: DataFrame) -> DataFrame:
     return raw.select(*USED_FIELDS)
 
 
+PARSED_PREFIX = "_p_"
+
+
+def with_parsed(raw: DataFrame) -> DataFrame:
+    """Add the parsed values of the seven used fields as ``_p_<name>`` columns.
+
+    Fields are trimmed in one projection and parsed in the next, so each
+    trim runs once per value and the generated code stays small.
+    """
+    trimmed = raw.select("*", *[strip(F.col(c)).alias(f"_s_{c}") for c in USED_FIELDS])
+    t = {c: F.col(f"_s_{c}") for c in USED_FIELDS}
+    parsed = trimmed.select(
+        *raw.columns,
+        parse_int(t["VendorID"], stripped=True).alias("_p_vendor_id"),
+        parse_timestamp(t["tpep_pickup_datetime"], stripped=True).alias("_p_pickup_ts"),
+        parse_timestamp(t["tpep_dropoff_datetime"], stripped=True).alias("_p_dropoff_ts"),
+        parse_int(t["passenger_count"], stripped=True).alias("_p_passenger_count"),
+        parse_double(t["trip_distance"], stripped=True).alias("_p_trip_distance"),
+        parse_double(t["pickup_longitude"], stripped=True).alias("_p_pickup_lon"),
+        parse_double(t["pickup_latitude"], stripped=True).alias("_p_pickup_lat"),
+    )
+    return parsed
+
+
+def parsed_columns() -> dict[str, Column]:
+    """The ``_p_`` columns added by :func:`with_parsed`, keyed by stored name, in field order."""
+    names = ("vendor_id", "pickup_ts", "dropoff_ts", "passenger_count", "trip_distance", "pickup_lon", "pickup_lat")
+    return {n: F.col(f"{PARSED_PREFIX}{n}") for n in names}
+
+
 def typed_fields(raw: DataFrame) -> dict[str, Column]:
-    """Parsed values of the seven used fields, keyed by their stored names."""
+    """Parsed values of the seven used fields as expressions over ``raw``."""
     return {
         "vendor_id": parse_int(raw["VendorID"]),
         "pickup_ts": parse_timestamp(raw["tpep_pickup_datetime"]),
@@ -61,9 +91,9 @@ def type_trips(raw: DataFrame, *, keep: Iterable[str] = ()) -> DataFrame:
 
     ``keep`` names extra input columns to carry along (such as ``file_id``).
     """
-    p = typed_fields(raw)
-    ok = first_failing_field(p).isNull()
-    return raw.where(ok).select(
+    parsed = with_parsed(raw)
+    p = parsed_columns()
+    return parsed.where(first_failing_field(p).isNull()).select(
         *keep,
         p["vendor_id"].alias("vendor_id"),
         p["pickup_ts"].alias("pickup_ts"),
@@ -110,21 +140,17 @@ def classify_lines(
     both kinds fit one write.
     """
     days = tuple(days)
-    p = typed_fields(lines)
+    in_box_lines = with_parsed(lines.where(dropoff_in_box(lines, box)))
+    p = parsed_columns()
     reason = first_failing_field(p)
-    pickup_ok = p["pickup_ts"].isNotNull()
     on_day = on_days(p["pickup_ts"], days)
-    outcome = (
-        F.when(~pickup_ok, F.lit("rejected"))
-        .when(on_day & reason.isNull(), F.lit("kept"))
-        .when(on_day, F.lit("rejected"))
-    )
-    in_box_lines = lines.where(dropoff_in_box(lines, box))
-    staged = in_box_lines.select(
+    flagged = in_box_lines.select(
         "*",
-        outcome.alias("outcome"),
         reason.alias("reason"),
-        *[c.alias(f"_t_{k}") for k, c in p.items()],
+        F.when(p["pickup_ts"].isNull(), F.lit("rejected"))
+        .when(on_day & reason.isNull(), F.lit("kept"))
+        .when(on_day, F.lit("rejected"))
+        .alias("outcome"),
     ).where(F.col("outcome").isNotNull())
     kept = F.col("outcome") == "kept"
 
@@ -134,15 +160,15 @@ def classify_lines(
     def only_rejected(c: Column) -> Column:
         return F.when(~kept, c)
 
-    return staged.select(
+    return flagged.select(
         only_kept(trip_id(F.col("line_ref"), F.col("file_id"))).alias("trip_id"),
-        only_kept(F.col("_t_vendor_id")).alias("vendor_id"),
-        only_kept(F.col("_t_pickup_ts")).alias("pickup_ts"),
-        only_kept(F.col("_t_dropoff_ts")).alias("dropoff_ts"),
-        only_kept(F.col("_t_passenger_count")).alias("passenger_count"),
-        only_kept(F.col("_t_trip_distance")).alias("trip_distance"),
-        only_kept(hour_of(F.col("_t_dropoff_ts"))).alias("dropoff_hour"),
-        only_kept(point(F.col("_t_pickup_lon"), F.col("_t_pickup_lat"))).alias("pickup_location"),
+        only_kept(p["vendor_id"]).alias("vendor_id"),
+        only_kept(p["pickup_ts"]).alias("pickup_ts"),
+        only_kept(p["dropoff_ts"]).alias("dropoff_ts"),
+        only_kept(p["passenger_count"]).alias("passenger_count"),
+        only_kept(p["trip_distance"]).alias("trip_distance"),
+        only_kept(hour_of(p["dropoff_ts"])).alias("dropoff_hour"),
+        only_kept(point(p["pickup_lon"], p["pickup_lat"])).alias("pickup_location"),
         F.col("file_id"),
         only_rejected(F.col("reason")).alias("reason"),
         *[only_rejected(F.col(c)).alias(f"raw_{c}") for c in REJECT_RAW_COLUMNS],

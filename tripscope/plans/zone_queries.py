@@ -20,6 +20,8 @@ from tripscope.schemas import ZONE
 from tripscope.session import completed_output, fingerprint, work_root
 from tripscope.sources.tables import read_region_vertices, read_zone_documents
 
+# Bumped whenever the layout or meaning of a materialised zone table changes.
+TABLE_VERSION = 2
 ZONE_KEYS = ["zone_name"]
 REGION_KEYS = ["region_id", "region_name"]
 
@@ -31,7 +33,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _materialised(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     """Write ``build()`` once per input fingerprint under the work root; read it back."""
     inputs = [workspace.table_path(data_dir, "zone_documents")]
-    base = f"{work_root(spark)}/tripscope/{name}/{fingerprint(spark, inputs)}"
+    base = f"{work_root(spark)}/tripscope/{name}-v{TABLE_VERSION}/{fingerprint(spark, inputs)}"
     path = completed_output(spark, base)
     if path is None:
         path = f"{base}/{uuid.uuid4().hex}"
