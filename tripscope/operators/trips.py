@@ -37,23 +37,36 @@ def project_trips(raw: DataFrame) -> DataFrame:
 PARSED_PREFIX = "_p_"
 
 
+def select_where(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """``columns`` of the rows where ``keep`` holds, in one pass.
+
+    A plain filter on parsed values would be pushed below the projection
+    that parses them, so every value would be parsed twice. Emitting each
+    row as an array of zero or one struct and exploding it keeps the
+    parse, the decision and the projection in one evaluation.
+    """
+    one = F.array(F.struct(*columns))
+    return df.select(F.inline(F.slice(one, 1, F.when(keep, 1).otherwise(0))))
+
+
 def with_parsed(raw: DataFrame) -> DataFrame:
     """Add the parsed values of the seven used fields as ``_p_<name>`` columns.
 
-    Fields are trimmed in one projection and parsed in the next, so each
-    trim runs once per value and the generated code stays small.
+    Times are trimmed in one projection and parsed in the next, so each
+    trim runs once per value and the generated code stays small; numeric
+    casts ignore surrounding white space themselves.
     """
-    trimmed = raw.select("*", *[strip(F.col(c)).alias(f"_s_{c}") for c in USED_FIELDS])
-    t = {c: F.col(f"_s_{c}") for c in USED_FIELDS}
+    times = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    trimmed = raw.select("*", *[strip(F.col(c)).alias(f"_s_{c}") for c in times])
     parsed = trimmed.select(
         *raw.columns,
-        parse_int(t["VendorID"], stripped=True).alias("_p_vendor_id"),
-        parse_timestamp(t["tpep_pickup_datetime"], stripped=True).alias("_p_pickup_ts"),
-        parse_timestamp(t["tpep_dropoff_datetime"], stripped=True).alias("_p_dropoff_ts"),
-        parse_int(t["passenger_count"], stripped=True).alias("_p_passenger_count"),
-        parse_double(t["trip_distance"], stripped=True).alias("_p_trip_distance"),
-        parse_double(t["pickup_longitude"], stripped=True).alias("_p_pickup_lon"),
-        parse_double(t["pickup_latitude"], stripped=True).alias("_p_pickup_lat"),
+        parse_int(F.col("VendorID")).alias("_p_vendor_id"),
+        parse_timestamp(F.col("_s_tpep_pickup_datetime"), stripped=True).alias("_p_pickup_ts"),
+        parse_timestamp(F.col("_s_tpep_dropoff_datetime"), stripped=True).alias("_p_dropoff_ts"),
+        parse_int(F.col("passenger_count")).alias("_p_passenger_count"),
+        parse_double(F.col("trip_distance")).alias("_p_trip_distance"),
+        parse_double(F.col("pickup_longitude")).alias("_p_pickup_lon"),
+        parse_double(F.col("pickup_latitude")).alias("_p_pickup_lat"),
     )
     return parsed
 
@@ -93,15 +106,19 @@ def type_trips(raw: DataFrame, *, keep: Iterable[str] = ()) -> DataFrame:
     """
     parsed = with_parsed(raw)
     p = parsed_columns()
-    return parsed.where(first_failing_field(p).isNull()).select(
-        *keep,
-        p["vendor_id"].alias("vendor_id"),
-        p["pickup_ts"].alias("pickup_ts"),
-        p["dropoff_ts"].alias("dropoff_ts"),
-        p["passenger_count"].alias("passenger_count"),
-        p["trip_distance"].alias("trip_distance"),
-        hour_of(p["dropoff_ts"]).alias("dropoff_hour"),
-        point(p["pickup_lon"], p["pickup_lat"]).alias("pickup_location"),
+    return select_where(
+        parsed,
+        first_failing_field(p).isNull(),
+        [
+            *[F.col(k) for k in keep],
+            p["vendor_id"].alias("vendor_id"),
+            p["pickup_ts"].alias("pickup_ts"),
+            p["dropoff_ts"].alias("dropoff_ts"),
+            p["passenger_count"].alias("passenger_count"),
+            p["trip_distance"].alias("trip_distance"),
+            hour_of(p["dropoff_ts"]).alias("dropoff_hour"),
+            point(p["pickup_lon"], p["pickup_lat"]).alias("pickup_location"),
+        ],
     )
 
 
@@ -144,14 +161,12 @@ def classify_lines(
     p = parsed_columns()
     reason = first_failing_field(p)
     on_day = on_days(p["pickup_ts"], days)
-    flagged = in_box_lines.select(
-        "*",
-        reason.alias("reason"),
+    outcome = (
         F.when(p["pickup_ts"].isNull(), F.lit("rejected"))
         .when(on_day & reason.isNull(), F.lit("kept"))
         .when(on_day, F.lit("rejected"))
-        .alias("outcome"),
-    ).where(F.col("outcome").isNotNull())
+    )
+    flagged = in_box_lines.select("*", reason.alias("reason"), outcome.alias("outcome"))
     kept = F.col("outcome") == "kept"
 
     def only_kept(c: Column) -> Column:
@@ -160,19 +175,23 @@ def classify_lines(
     def only_rejected(c: Column) -> Column:
         return F.when(~kept, c)
 
-    return flagged.select(
-        only_kept(trip_id(F.col("line_ref"), F.col("file_id"))).alias("trip_id"),
-        only_kept(p["vendor_id"]).alias("vendor_id"),
-        only_kept(p["pickup_ts"]).alias("pickup_ts"),
-        only_kept(p["dropoff_ts"]).alias("dropoff_ts"),
-        only_kept(p["passenger_count"]).alias("passenger_count"),
-        only_kept(p["trip_distance"]).alias("trip_distance"),
-        only_kept(hour_of(p["dropoff_ts"])).alias("dropoff_hour"),
-        only_kept(point(p["pickup_lon"], p["pickup_lat"])).alias("pickup_location"),
-        F.col("file_id"),
-        only_rejected(F.col("reason")).alias("reason"),
-        *[only_rejected(F.col(c)).alias(f"raw_{c}") for c in REJECT_RAW_COLUMNS],
-        F.col("outcome"),
+    return select_where(
+        flagged,
+        F.col("outcome").isNotNull(),
+        [
+            only_kept(trip_id(F.col("line_ref"), F.col("file_id"))).alias("trip_id"),
+            only_kept(p["vendor_id"]).alias("vendor_id"),
+            only_kept(p["pickup_ts"]).alias("pickup_ts"),
+            only_kept(p["dropoff_ts"]).alias("dropoff_ts"),
+            only_kept(p["passenger_count"]).alias("passenger_count"),
+            only_kept(p["trip_distance"]).alias("trip_distance"),
+            only_kept(hour_of(p["dropoff_ts"])).alias("dropoff_hour"),
+            only_kept(point(p["pickup_lon"], p["pickup_lat"])).alias("pickup_location"),
+            F.col("file_id"),
+            only_rejected(F.col("reason")).alias("reason"),
+            *[only_rejected(F.col(c)).alias(f"raw_{c}") for c in REJECT_RAW_COLUMNS],
+            F.col("outcome"),
+        ],
     )
 
 

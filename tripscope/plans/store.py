@@ -5,12 +5,13 @@ Layout under a store root::
     loads/<load_id>/outcome=kept/dropoff_hour=H/part-*.parquet      stored trips
     loads/<load_id>/outcome=rejected/dropoff_hour=.../part-*.parquet quarantined lines
     loads/<load_id>/refused_files/                                   files with a foreign header
-    commits/<sequence>-<load_id>/part-*.json                         one record per published load
+    commits/<load_id>                                                empty marker per published load
 
 One pass over the input writes both the trips and the rejected lines. A
 load becomes the store only when its commit record is written, after the
 data is complete, so a load that fails leaves the previous store whole and
-readable, and readers never see a half-written load. Superseded loads stay
+readable, and readers never see a half-written load. Finding the current
+load is a listing of the commit folder, not a Spark job. Superseded loads stay
 on disk until an operator removes them.
 
 Within each hour partition rows are sorted by the Z-order key of their
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from tripscope.config import CELL_DEG
 from tripscope.functions.geometry import cell_of, morton_key
 from tripscope.schemas import REJECT, REJECT_RAW_COLUMNS, TRIP, TRIP_COLUMNS
+from tripscope.session import create_marker, list_names
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ def write_load(classified: DataFrame, root: str, refused_files: DataFrame | None
     output files and splits a hot hour over several tasks, then sorted by
     pickup cell within each hour.
     """
-    load = Load(root, f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}")
+    load = Load(root, f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}")
     (
         classified.hint("rebalance", "outcome", "dropoff_hour")
         .withColumn("_cell", pickup_cell_key(classified))
@@ -84,19 +86,18 @@ def write_load(classified: DataFrame, root: str, refused_files: DataFrame | None
 
 
 def publish(spark: SparkSession, load: Load) -> None:
-    """Make ``load`` the current store by writing its commit record."""
-    record = spark.createDataFrame([(load.load_id, int(time.time() * 1000))], "load_id string, committed_ms long")
-    record.coalesce(1).write.json(f"{load.root}/commits/{load.load_id}")
+    """Make ``load`` the current store by writing its commit marker.
+
+    The marker is an empty file named after the load; load ids sort by
+    creation time, so the greatest committed name is the current load.
+    """
+    create_marker(spark, f"{load.root}/commits/{load.load_id}")
 
 
 def current_load(spark: SparkSession, root: str) -> Load | None:
-    """The most recently published load under ``root``, or None."""
-    try:
-        commits = spark.read.schema("load_id string, committed_ms long").json(f"{root}/commits/*")
-        latest = commits.orderBy(F.desc("load_id")).limit(1).collect()
-    except AnalysisException:
-        return None
-    return Load(root, latest[0]["load_id"]) if latest else None
+    """The most recently published load under ``root``, or None (a file listing, no job)."""
+    names = [n for n in list_names(spark, f"{root}/commits") if not n.startswith((".", "_"))]
+    return Load(root, names[-1]) if names else None
 
 
 def empty_trips(spark: SparkSession) -> DataFrame:

@@ -7,6 +7,7 @@ the GeoJSON text is parsed once and the join reads a small, sized table.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,10 +131,19 @@ def busiest_borough_zones(
     The borough's features are selected first, then one per name is kept,
     so a zone re-issued under another borough does not count here.
     """
-    feats = _features(spark, data_dir)
-    chosen = feats.where(F.col("properties")["BoroName"] == F.lit(borough))
-    catalogue = zones.zone_catalogue(chosen)
-    index = spatial.cell_index(spatial.parts_of(catalogue, ZONE_KEYS), ZONE_KEYS).checkpoint()
+    tag = hashlib.sha256(borough.encode()).hexdigest()[:12]
+
+    def catalogue_of_borough() -> DataFrame:
+        feats = _features(spark, data_dir)
+        return zones.zone_catalogue(feats.where(F.col("properties")["BoroName"] == F.lit(borough)))
+
+    catalogue = _materialised(spark, data_dir, f"borough-zones-{tag}", catalogue_of_borough)
+    index = _materialised(
+        spark,
+        data_dir,
+        f"borough-cells-{tag}",
+        lambda: spatial.cell_index(spatial.parts_of(catalogue, ZONE_KEYS), ZONE_KEYS),
+    )
     trips = workspace.stored_trips(spark, data_dir).select("pickup_location")
     pairs = spatial.contained_pairs(trips, index, ZONE_KEYS)
     counts = pairs.groupBy("zone_name").agg(F.count(F.lit(1)).alias("pickups"))

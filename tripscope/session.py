@@ -69,3 +69,17 @@ def completed_output(spark: SparkSession, base: str) -> str | None:
     if not found:
         return None
     return sorted(st.getPath().getParent().toString() for st in found)[0]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``; fails if it already exists."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.create(hpath, False).close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside ``folder`` (empty when it does not exist)."""
+    fs, hpath = _hadoop_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
