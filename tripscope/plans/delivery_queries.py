@@ -15,6 +15,7 @@ from tripscope.config import STANDARD_COLUMNS
 from tripscope.operators.joins import broadcast_if_small
 from tripscope.plans import store, workspace
 from tripscope.plans.ingest import landmark_ingest
+from tripscope.schemas import TRIP_WITH_FILE
 
 
 def line_counts(raw: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ class FileReloadStore:
     def read(self) -> DataFrame:
         """Current trips with the delivery (``file_id``) each came from."""
         manifest = self._manifest()
-        schema = store.TRIP.add("file_id", "long")
+        schema = TRIP_WITH_FILE
         if manifest is None:
             return self.spark.createDataFrame([], schema)
         rows = manifest.select("file_id", "trips_path").collect()

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tripscope.config import CELL_DEG
 from tripscope.functions.geometry import cell_of, morton_key
-from tripscope.schemas import REJECT, REJECT_RAW_COLUMNS, TRIP, TRIP_COLUMNS
+from tripscope.schemas import REJECT, REJECT_RAW_COLUMNS, TRIP, TRIP_COLUMNS, TRIP_WITH_FILE
 from tripscope.session import create_marker, list_names
 
 
@@ -131,7 +131,7 @@ def read_trips_with_file(spark: SparkSession, root: str) -> DataFrame:
     load = current_load(spark, root)
     if load is None:
         raise FileNotFoundError(f"no trip store has been published under {root}")
-    schema = TRIP.add("file_id", "long")
+    schema = TRIP_WITH_FILE
     try:
         return spark.read.schema(schema).parquet(load.trips_path).select(*TRIP_COLUMNS, "file_id")
     except AnalysisException:

@@ -53,6 +53,9 @@ TRIP = T.StructType(
     ]
 )
 
+# A stored trip with the delivery it came from.
+TRIP_WITH_FILE = T.StructType(list(TRIP.fields) + [T.StructField("file_id", T.LongType())])
+
 # Columns of a rejected line in the quarantine table.
 REJECT_RAW_COLUMNS: tuple[str, ...] = (
     "VendorID",
