@@ -132,3 +132,45 @@ def contained_pairs(
     hit = F.col("inside") | inside_edges(x, y, F.col("edges"))
     return joined.where(hit).select(*points.columns, *keys, "part_no")
 
+
+
+def cell_candidates(index: DataFrame, keys: list[str]) -> DataFrame:
+    """Group a cell index into one row per cell with the array of its candidate parts.
+
+    A cell holds only the parts whose envelope covers it, so each array is
+    short and its size does not grow with the trips.
+    """
+    return index.groupBy("cx", "cy").agg(
+        F.collect_list(F.struct(*keys, "part_no", "inside", "edges")).alias("candidates")
+    )
+
+
+def with_containing_parts(
+    points: DataFrame,
+    candidates: DataFrame,
+    keys: list[str],
+    *,
+    cell_deg: float = CELL_DEG,
+    point_col: str = "pickup_location",
+) -> DataFrame:
+    """``points`` with ``parts_hit``: the parts (``keys``, part_no) containing each point.
+
+    Every point keeps exactly one row (an empty array when it is in no
+    part), so per-point questions such as "in no zone" or "in two zones"
+    need no shuffle: the candidate table is joined by a left join on the
+    point's cell, broadcast after a size check, salted otherwise.
+    """
+    x = F.col(f"{point_col}.lon")
+    y = F.col(f"{point_col}.lat")
+    located = points.withColumn("cx", cell_of(x, cell_deg)).withColumn("cy", cell_of(y, cell_deg))
+    stats = candidates.agg(F.count(F.lit(1)).alias("cells"), F.sum(F.size("candidates")).alias("parts")).first()
+    if stats["cells"] <= BROADCAST_MAX_CELLS and (stats["parts"] or 0) <= BROADCAST_MAX_CELLS:
+        joined = located.join(F.broadcast(candidates), ["cx", "cy"], "left")
+    else:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(SALT_BUCKETS)).cast("int")
+        salted = candidates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+        joined = located.withColumn("salt", salt).join(salted, ["cx", "cy", "salt"], "left").drop("salt")
+    empty = F.array().cast(candidates.schema["candidates"].dataType)
+    hits = F.filter(F.coalesce(F.col("candidates"), empty), lambda p: p["inside"] | inside_edges(x, y, p["edges"]))
+    found = F.transform(hits, lambda p: F.struct(*[p[k].alias(k) for k in keys], p["part_no"].alias("part_no")))
+    return joined.select(*points.columns, found.alias("parts_hit"))

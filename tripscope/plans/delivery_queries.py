@@ -57,8 +57,12 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     pair and summed per line, so no join on nullable line fields is needed.
     """
     pairs = delivery_pairs(workspace.delivered_files(spark, data_dir))
-    per_line = line_counts(workspace.raw_lines(spark, data_dir))
     small_pairs = broadcast_if_small(pairs)
+    involved = small_pairs.select(F.col("earlier_file_id").alias("file_id")).unionByName(
+        small_pairs.select(F.col("later_file_id").alias("file_id"))
+    )
+    raw = workspace.raw_lines(spark, data_dir).join(broadcast_if_small(involved), "file_id", "left_semi")
+    per_line = line_counts(raw)
     later = per_line.join(small_pairs.withColumnRenamed("later_file_id", "file_id"), "file_id").select(
         "file_name", "earlier_file_id", F.col("file_id").alias("later_file_id"), *STANDARD_COLUMNS,
         F.col("n").alias("d"),
@@ -109,7 +113,10 @@ class FileReloadStore:
     def deliver(self, raw: DataFrame, files: DataFrame, file_ids: list[int]) -> None:
         """Ingest the deliveries ``file_ids`` (one per file name) and make them current."""
         chosen = files.where(F.col("file_id").isin(file_ids))
-        result = landmark_ingest(self.spark, raw, chosen, f"{self.root}/deliveries")
+        # The ids are a literal list, so the Parquet reader skips row groups
+        # of other deliveries by their file_id statistics.
+        lines = raw.where(F.col("file_id").isin(file_ids))
+        result = landmark_ingest(self.spark, lines, chosen, f"{self.root}/deliveries")
         entries = chosen.select("file_name", "file_id", F.lit(result.load.trips_path).alias("trips_path"))
         old = self._manifest()
         if old is not None:

@@ -22,8 +22,8 @@ from tripscope.session import completed_output, fingerprint, work_root
 from tripscope.sources.tables import read_region_vertices, read_zone_documents
 
 # Bumped whenever the layout or meaning of a materialised zone table changes.
-TABLE_VERSION = 2
-ZONE_KEYS = ["zone_name"]
+TABLE_VERSION = 3
+ZONE_KEYS = ["zone_name", "borough"]
 REGION_KEYS = ["region_id", "region_name"]
 
 
@@ -176,21 +176,31 @@ def peak_hour_zone_pickups(spark: SparkSession, data_dir: str, k: int = TOP_K) -
     return _with_all_zones(counts, zone_table(spark, data_dir).select("zone_name"), "pickups")
 
 
-def unzoned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored trips whose pickup lies in no zone (an anti join against the pairs)."""
+def zone_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone cell index grouped into one row per cell with its candidate parts."""
+    return _materialised(
+        spark, data_dir, "zone-cell-candidates", lambda: spatial.cell_candidates(zone_cells(spark, data_dir), ZONE_KEYS)
+    )
+
+
+def _trips_with_zones(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     trips = workspace.stored_trips(spark, data_dir)
-    paired = trip_zone_pairs(spark, data_dir).select("trip_id")
-    return trips.join(paired, "trip_id", "left_anti")
+    if columns is not None:
+        trips = trips.select(*columns)
+    return spatial.with_containing_parts(trips, zone_candidates(spark, data_dir), ZONE_KEYS)
+
+
+def unzoned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips whose pickup lies in no zone; each trip is decided on its own row, no shuffle."""
+    located = _trips_with_zones(spark, data_dir)
+    return located.where(F.size("parts_hit") == 0).drop("parts_hit")
 
 
 def overlapping_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = trip_zone_pairs(spark, data_dir)
-    return (
-        pairs.groupBy("trip_id")
-        .agg(F.count_distinct("zone_name").alias("zones"))
-        .where(F.col("zones") >= 2)
-        .withColumn("zones", F.col("zones").cast("long"))
-    )
+    """Stored trips inside two or more distinct zones, with their number of zones."""
+    located = _trips_with_zones(spark, data_dir, ["trip_id", "pickup_location"])
+    zones_hit = F.size(F.array_distinct(F.transform("parts_hit", lambda p: p["zone_name"])))
+    return located.select("trip_id", zones_hit.cast("long").alias("zones")).where(F.col("zones") >= 2)
 
 
 def zones_by_passengers(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
@@ -203,16 +213,16 @@ def zones_by_passengers(spark: SparkSession, data_dir: str, k: int = TOP_K) -> D
 
 
 def borough_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct stored trips per borough with a pickup in one of its zones."""
-    pairs = trip_zone_pairs(spark, data_dir)
-    boroughs = zone_table(spark, data_dir).select("zone_name", "borough").where(F.col("borough").isNotNull())
-    return (
-        pairs.join(F.broadcast(boroughs), "zone_name")
-        .select("borough", "trip_id")
-        .distinct()
-        .groupBy("borough")
-        .agg(F.count(F.lit(1)).alias("trips"))
+    """Distinct stored trips per borough with a pickup in one of its zones.
+
+    Each trip lists the distinct boroughs of the zones containing it, so
+    the count needs no distinct over trip ids: one partial aggregation.
+    """
+    located = _trips_with_zones(spark, data_dir, ["pickup_location"])
+    boroughs = F.array_distinct(
+        F.transform(F.filter("parts_hit", lambda p: p["borough"].isNotNull()), lambda p: p["borough"])
     )
+    return located.select(F.explode(boroughs).alias("borough")).groupBy("borough").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def approx_zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
