@@ -1,14 +1,14 @@
 """Questions about delivered files: repeated lines, re-deliveries and keeping the store current.
 
-Lines are compared as whole rows of their 19 fields with a grouped count,
-which treats nulls as equal and collapses repeated lines on every task
-before the shuffle, so a line repeated a million times costs one row per
-task.
+Lines are compared by a 128-bit digest of their 19 fields (nulls equal
+each other) with a grouped count, which collapses repeated lines on every
+task before the shuffle, so a line repeated a million times costs one row
+per task and only digests cross the network.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.config import STANDARD_COLUMNS
@@ -18,9 +18,27 @@ from tripscope.plans.ingest import landmark_ingest
 from tripscope.schemas import TRIP_WITH_FILE
 
 
+def line_digest(raw: DataFrame) -> Column:
+    """A 128-bit digest of a line's 19 fields, as two 64-bit hashes.
+
+    A bit mask of the null fields is hashed with the values, so lines that
+    differ only in where their nulls sit never share a digest. With 128
+    bits, two different lines collide with probability about n^2 / 2^129,
+    below 1e-14 even for a trillion lines; grouping on the digest moves 24
+    bytes per line through the shuffle instead of the whole line.
+    """
+    mask = F.lit(0)
+    for i, c in enumerate(STANDARD_COLUMNS):
+        mask = mask.bitwiseOR(F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)))
+    cols = [F.col(c) for c in STANDARD_COLUMNS]
+    return F.struct(F.xxhash64(mask, *cols).alias("h1"), F.xxhash64(F.lit("line"), mask, *cols).alias("h2"))
+
+
 def line_counts(raw: DataFrame) -> DataFrame:
-    """One row per distinct (file_id, line) with its number of copies ``n``."""
-    return raw.groupBy("file_id", *STANDARD_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    """One row per distinct (file_id, line digest) with its number of copies ``n``."""
+    return raw.select("file_id", line_digest(raw).alias("line")).groupBy("file_id", "line").agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +82,13 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = workspace.raw_lines(spark, data_dir).join(broadcast_if_small(involved), "file_id", "left_semi")
     per_line = line_counts(raw)
     later = per_line.join(small_pairs.withColumnRenamed("later_file_id", "file_id"), "file_id").select(
-        "file_name", "earlier_file_id", F.col("file_id").alias("later_file_id"), *STANDARD_COLUMNS,
-        F.col("n").alias("d"),
+        "file_name", "earlier_file_id", F.col("file_id").alias("later_file_id"), "line", F.col("n").alias("d")
     )
     earlier = per_line.join(small_pairs.withColumnRenamed("earlier_file_id", "file_id"), "file_id").select(
-        "file_name", F.col("file_id").alias("earlier_file_id"), "later_file_id", *STANDARD_COLUMNS,
-        (-F.col("n")).alias("d"),
+        "file_name", F.col("file_id").alias("earlier_file_id"), "later_file_id", "line", (-F.col("n")).alias("d")
     )
     keys = ["file_name", "earlier_file_id", "later_file_id"]
-    diffs = later.unionByName(earlier).groupBy(*keys, *STANDARD_COLUMNS).agg(F.sum("d").alias("d"))
+    diffs = later.unionByName(earlier).groupBy(*keys, "line").agg(F.sum("d").alias("d"))
     totals = diffs.groupBy(*keys).agg(
         F.sum(F.when(F.col("d") > 0, F.col("d")).otherwise(0)).alias("lines_added"),
         F.sum(F.when(F.col("d") < 0, -F.col("d")).otherwise(0)).alias("lines_removed"),
@@ -94,7 +110,8 @@ class FileReloadStore:
     """A trip store kept per file name: a new delivery replaces only that name's trips.
 
     Each delivery is ingested into its own load folder; a small manifest
-    table maps every file name to the load holding its latest delivery.
+    table maps every file name to its latest delivery and the load holding
+    it. The manifest is metadata, one row per file name.
     Publishing a delivery writes a new manifest version after the load is
     complete, so readers see either the old or the new trips of that name,
     never a mix, and other names' loads are never touched.
@@ -117,7 +134,7 @@ class FileReloadStore:
         # of other deliveries by their file_id statistics.
         lines = raw.where(F.col("file_id").isin(file_ids))
         result = landmark_ingest(self.spark, lines, chosen, f"{self.root}/deliveries")
-        entries = chosen.select("file_name", "file_id", F.lit(result.load.trips_path).alias("trips_path"))
+        entries = chosen.select("file_name", "file_id", F.lit(result.load.load_id).alias("load_id"))
         old = self._manifest()
         if old is not None:
             entries = old.join(entries.select("file_name"), "file_name", "left_anti").unionByName(entries)
@@ -126,28 +143,20 @@ class FileReloadStore:
         store.publish(self.spark, manifest)
 
     def read(self) -> DataFrame:
-        """Current trips with the delivery (``file_id``) each came from."""
+        """Current trips with the delivery (``file_id``) each came from, in one scan.
+
+        Delivery ids are unique, so a trip is current exactly when its
+        ``file_id`` is a current delivery in the manifest.
+        """
         manifest = self._manifest()
-        schema = TRIP_WITH_FILE
         if manifest is None:
-            return self.spark.createDataFrame([], schema)
-        rows = manifest.select("file_id", "trips_path").collect()
-        by_path: dict[str, list[int]] = {}
-        for r in rows:
-            by_path.setdefault(r["trips_path"], []).append(r["file_id"])
-        frames = []
-        for path, ids in sorted(by_path.items()):
-            try:
-                df = self.spark.read.schema(schema).parquet(path)
-            except Exception:
-                continue
-            frames.append(df.where(F.col("file_id").isin(ids)).select(*store.TRIP_COLUMNS, "file_id"))
-        if not frames:
-            return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+            return self.spark.createDataFrame([], TRIP_WITH_FILE)
+        entries = manifest.select("file_id", "load_id").collect()
+        current = [r["file_id"] for r in entries]
+        root = f"{self.root}/deliveries"
+        loads = [store.Load(root, i) for i in sorted({r["load_id"] for r in entries})]
+        trips = store.read_trips_of_loads(self.spark, loads)
+        return trips.where(F.col("file_id").isin(current))
 
 
 def reload_latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Layout under a store root::
 
-    loads/<load_id>/outcome=kept/dropoff_hour=H/part-*.parquet      stored trips
-    loads/<load_id>/outcome=rejected/dropoff_hour=.../part-*.parquet quarantined lines
-    loads/<load_id>/refused_files/                                   files with a foreign header
-    commits/<load_id>                                                empty marker per published load
+    loads/load=<id>/outcome=kept/dropoff_hour=H/part-*.parquet      stored trips
+    loads/load=<id>/outcome=rejected/dropoff_hour=.../part-*.parquet quarantined lines
+    loads/load=<id>/refused_files/                                   files with a foreign header
+    commits/<id>                                                     empty marker per published load
 
 One pass over the input writes both the trips and the rejected lines. A
 load becomes the store only when its commit record is written, after the
@@ -28,11 +28,12 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripscope.config import CELL_DEG
 from tripscope.functions.geometry import cell_of, morton_key
 from tripscope.schemas import REJECT, REJECT_RAW_COLUMNS, TRIP, TRIP_COLUMNS, TRIP_WITH_FILE
-from tripscope.session import create_marker, list_names
+from tripscope.session import create_marker, list_names, path_exists
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Load:
 
     @property
     def path(self) -> str:
-        return f"{self.root}/loads/{self.load_id}"
+        return f"{self.root}/loads/load={self.load_id}"
 
     @property
     def trips_path(self) -> str:
@@ -126,6 +127,18 @@ def read_trips(spark: SparkSession, root: str) -> DataFrame:
     return read_trips_at(spark, load.trips_path)
 
 
+def read_trips_of_loads(spark: SparkSession, loads: list[Load]) -> DataFrame:
+    """Stored trips of several loads of one root (with ``file_id``) in a single scan."""
+    if not loads:
+        return spark.createDataFrame([], TRIP_WITH_FILE)
+    base = f"{loads[0].root}/loads"
+    schema = T.StructType(list(TRIP_WITH_FILE.fields) + [T.StructField("load", T.StringType())])
+    paths = [load.trips_path for load in loads if path_exists(spark, load.trips_path)]
+    if not paths:
+        return spark.createDataFrame([], TRIP_WITH_FILE)
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*TRIP_WITH_FILE.fieldNames())
+
+
 def read_trips_with_file(spark: SparkSession, root: str) -> DataFrame:
     """Stored trips with the ``file_id`` of the delivery each came from."""
     load = current_load(spark, root)

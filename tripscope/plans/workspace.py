@@ -17,6 +17,11 @@ from tripscope.session import fingerprint, work_root
 from tripscope.sources.tables import read_trip_files, read_trip_raw
 
 
+# Bumped whenever the layout of a published trip store changes, so a store
+# written in an older layout is never read with the newer code.
+STORE_VERSION = 2
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -31,7 +36,7 @@ def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_root(spark: SparkSession, data_dir: str, variant: str = "landmark") -> str:
     inputs = [table_path(data_dir, "trip_raw"), table_path(data_dir, "trip_files")]
-    return f"{work_root(spark)}/tripscope/stores/{variant}-{fingerprint(spark, inputs)}"
+    return f"{work_root(spark)}/tripscope/stores/{variant}-v{STORE_VERSION}-{fingerprint(spark, inputs)}"
 
 
 def ensure_store(spark: SparkSession, data_dir: str) -> str:
