@@ -49,6 +49,7 @@ CASES = [
     (zq.borough_pickups, zone_sql.BOROUGH_PICKUP_COUNTS),
     (zq.region_polygons, zone_sql.REGION_POLYGONS),
     (zq.region_pickups, zone_sql.PICKUPS_PER_REGION),
+    (zq.zone_peak_hours, zone_sql.ZONE_PEAK_HOURS),
 ]
 
 

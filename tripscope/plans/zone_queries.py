@@ -162,6 +162,17 @@ def zone_hour_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("zone_name", "dropoff_hour").agg(F.count(F.lit(1)).alias("pickups"))
 
 
+def zone_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's busiest drop-off hour among the stored trips picked up in it.
+
+    Ties go to the earlier hour; zones without pickups have no row. The
+    ranking runs over the per-zone hourly counts (at most 24 rows a zone).
+    """
+    counts = zone_hour_pickups(spark, data_dir)
+    ranked = rankings.top_k(counts, [F.desc("pickups"), F.asc("dropoff_hour")], 1, partition_by=["zone_name"])
+    return ranked.select("zone_name", "dropoff_hour", "pickups")
+
+
 def peak_hour_zone_pickups(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Pickups per zone among trips dropped off in the overall ``k`` busiest hours.
 

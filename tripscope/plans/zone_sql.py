@@ -124,6 +124,11 @@ WITH t AS ({_TRIPS}), p AS ({_PAIRS})
 SELECT p.zone_name, t.dropoff_hour, count(*)::BIGINT AS pickups FROM p JOIN t ON t.tid = p.tid GROUP BY 1, 2
 """
 
+ZONE_PEAK_HOURS = f"""
+SELECT zone_name, dropoff_hour, pickups FROM ({ZONE_HOUR_PICKUPS})
+QUALIFY row_number() OVER (PARTITION BY zone_name ORDER BY pickups DESC, dropoff_hour) = 1
+"""
+
 PEAK_HOUR_ZONE_PICKUPS = f"""
 WITH t AS ({_TRIPS}), p AS ({_PAIRS}), z AS ({_ALL_ZONES}),
 hours AS (SELECT dropoff_hour FROM (
