@@ -112,3 +112,23 @@ def test_cell_join_equals_brute_force_for_any_ring_order_and_cell(spark, shift,
     pts += [_pt(0, 25), _pt(25, 0), _pt(50, 25), _pt(25, 50), _pt(15, 15), _pt(35, 35), (0.0, 0.0), (float("nan"), 40.6)]
     points = points_df(spark, pts)
     assert cell_pairs(zones, points, cell) == brute_pairs(zones, points)
+
+
+def test_salted_shuffle_fallback_gives_the_same_pairs(spark, monkeypatch):
+    zones = zones_df(spark, SHAPES)
+    pts = [_pt(a, b) for a in range(-3, 56, 2) for b in range(-3, 56, 2)] + [(0.0, 0.0), (float("nan"), 40.6)]
+    points = points_df(spark, pts)
+    index = spatial.cell_index(spatial.parts_of(zones, ["zone_name"]), ["zone_name"], 0.005)
+    candidates = spatial.cell_candidates(index, ["zone_name"])
+
+    def per_point(df):
+        return {(r["pid"], tuple(sorted((h["zone_name"], h["part_no"]) for h in r["parts_hit"]))) for r in df.collect()}
+
+    broadcast_pairs = cell_pairs(zones, points, 0.005)
+    broadcast_hits = per_point(spatial.with_containing_parts(points, candidates, ["zone_name"], cell_deg=0.005))
+    monkeypatch.setattr(spatial, "BROADCAST_MAX_CELLS", 0)
+    shuffled_pairs = cell_pairs(zones, points, 0.005)
+    shuffled_hits = per_point(spatial.with_containing_parts(points, candidates, ["zone_name"], cell_deg=0.005))
+    assert shuffled_pairs == broadcast_pairs == brute_pairs(zones, points)
+    assert shuffled_hits == broadcast_hits
+    assert len(shuffled_hits) == len(pts)

@@ -30,8 +30,12 @@ from tripscope.functions.geometry import cell_of, envelope, inside_edges, part_e
 # Margin, in degrees, by which a cell is widened before testing it against
 # edge envelopes, so rounding in floor(x / cell) can never misplace a point.
 _EPS = 1e-9
-# Parts cut into more cells than this are broadcast no longer.
-BROADCAST_MAX_CELLS = 2_000_000
+# A cell table is broadcast only while it stays under these bounds: at
+# most a million cell rows and two million edges (each edge is four
+# doubles, so about 64 MB of edges). Larger tables are joined by a salted
+# shuffle on the cell instead.
+BROADCAST_MAX_CELLS = 1_000_000
+BROADCAST_MAX_EDGES = 2_000_000
 SALT_BUCKETS = 32
 
 
@@ -101,7 +105,7 @@ def cell_index(parts: DataFrame, keys: list[str], cell_deg: float = CELL_DEG) ->
 
 def _sized_for_broadcast(index: DataFrame) -> bool:
     stats = index.agg(F.count(F.lit(1)).alias("cells"), F.sum(F.size("edges")).alias("edges")).first()
-    return stats["cells"] <= BROADCAST_MAX_CELLS and (stats["edges"] or 0) <= 20 * BROADCAST_MAX_CELLS
+    return stats["cells"] <= BROADCAST_MAX_CELLS and (stats["edges"] or 0) <= BROADCAST_MAX_EDGES
 
 
 def contained_pairs(
@@ -163,8 +167,11 @@ def with_containing_parts(
     x = F.col(f"{point_col}.lon")
     y = F.col(f"{point_col}.lat")
     located = points.withColumn("cx", cell_of(x, cell_deg)).withColumn("cy", cell_of(y, cell_deg))
-    stats = candidates.agg(F.count(F.lit(1)).alias("cells"), F.sum(F.size("candidates")).alias("parts")).first()
-    if stats["cells"] <= BROADCAST_MAX_CELLS and (stats["parts"] or 0) <= BROADCAST_MAX_CELLS:
+    edges_per_cell = F.aggregate("candidates", F.lit(0), lambda acc, p: acc + F.size(p["edges"]))
+    stats = candidates.agg(
+        F.sum(F.size("candidates")).alias("parts"), F.sum(edges_per_cell).alias("edges")
+    ).first()
+    if (stats["parts"] or 0) <= BROADCAST_MAX_CELLS and (stats["edges"] or 0) <= BROADCAST_MAX_EDGES:
         joined = located.join(F.broadcast(candidates), ["cx", "cy"], "left")
     else:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(SALT_BUCKETS)).cast("int")
