@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same multiset of rows as DuckDB running that SQL."""
+"""Every query restated in DuckDB SQL gives the same multiset of rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ FAILS_ON = {("region_polygons", "odd"), ("region_pickups", "odd")}
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_duckdb_sql(spark, folder, query, sql):
     from tests.conftest import data_root
 
     data_dir = f"{data_root()}/{folder}"

@@ -29,7 +29,7 @@ def folder(request):
     return f"{data_root()}/{request.param}"
 
 
-def test_stored_trips_match_reference_sql_and_ids_are_unique(spark, folder):
+def test_stored_trips_match_duckdb_sql_and_ids_are_unique(spark, folder):
     trips = workspace.stored_trips(spark, folder)
     assert spark_rows(trips.select(*TYPED)) == duck_rows(duck(folder), STORED_SQL_COLUMNS.format(trip_sql.STORED_TRIPS))
     ids = trips.agg(F.count("trip_id").alias("n"), F.count_distinct("trip_id").alias("d"), F.count("*").alias("all"))

@@ -175,3 +175,21 @@ def test_forecast_covers_a_week_of_hours(spark, folder):
     assert len(rows) == mq.FORECAST_DAYS * 24
     assert all(r["expected_trips"] >= 0 for r in rows)
     assert spark_rows(mq.demand_forecast(spark, folder)) == Counter(tuple(r) for r in rows)
+
+
+def test_geojson_files_read_like_the_document_table(spark, folder, tmp_path):
+    from tripscope.operators import zones
+    from tripscope.sources.tables import read_geojson_files
+
+    docs = spark.read.parquet(workspace.table_path(folder, "zone_documents")).orderBy("doc_id").collect()
+    paths = []
+    for d in docs:
+        p = tmp_path / f"{d['doc_id']}.geojson"
+        p.write_text(d["body"])
+        paths.append(str(p))
+    from_files = zones.feature_scan(read_geojson_files(spark, paths))
+    from_table = zq.scan_features(spark, folder)
+    position = {d["doc_id"]: i for i, d in enumerate(docs)}
+    want = Counter((position[r["doc_id"]], r["feature_pos"], r["geometry_type"]) for r in from_table.collect())
+    got = Counter((r["doc_id"], r["feature_pos"], r["geometry_type"]) for r in from_files.collect())
+    assert got == want

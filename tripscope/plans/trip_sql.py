@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trip questions, used to test the Spark jobs.
+"""DuckDB SQL restating the trip questions, used to test the Spark jobs.
 
 Each constant restates one question over the tables ``trip_raw`` and
 ``trip_files`` registered as views, written independently of the Spark

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the zone and region questions, used to test the Spark jobs.
+"""DuckDB SQL restating the zone and region questions, used to test the Spark jobs.
 
 Features are read with DuckDB's JSON functions; containment is a range
 join of trips to an edge table with ``HAVING count(*) % 2 = 1``, the same
