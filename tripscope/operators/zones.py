@@ -54,8 +54,9 @@ def multipolygon_parts(coordinates_json: Column) -> Column:
 def decode_geometry(geometry_type: Column, coordinates_json: Column) -> Column:
     """Parts → rings → points; any type other than Polygon or MultiPolygon gives an empty list."""
     empty = F.array().cast(_EMPTY_PARTS)
+    rings = polygon_rings(coordinates_json)
     return (
-        F.when(geometry_type == "Polygon", F.coalesce(F.array(polygon_rings(coordinates_json)), empty))
+        F.when((geometry_type == "Polygon") & rings.isNotNull(), F.array(rings))
         .when(geometry_type == "MultiPolygon", F.coalesce(multipolygon_parts(coordinates_json), empty))
         .otherwise(empty)
     )
