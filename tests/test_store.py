@@ -102,7 +102,7 @@ def test_box_lookup_pushes_bounds_and_matches_a_filter(spark, folder):
 
 def test_reload_replaces_and_never_appends(spark, folder):
     early = tq.reload_first_half_year(spark, folder)
-    files = workspace.delivered_files(spark, folder).where(F.col("received_at") < F.lit("2016-07-01").cast("timestamp"))
+    files = workspace.delivered_files(spark, folder).where(F.col("received_at") < F.lit("2016-07-01").cast("timestamp_ntz"))
     root = workspace.fresh_dir(spark, "expected")
     landmark_ingest(spark, workspace.raw_lines(spark, folder), files, root)
     assert spark_rows(early) == spark_rows(store.read_trips(spark, root))

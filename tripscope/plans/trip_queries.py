@@ -25,6 +25,8 @@ from tripscope.schemas import TRIP_COLUMNS
 from tripscope.sources.tables import valid_lines, with_validity
 
 PEAK_LOOKUP_HOURS = (7, 8, 9)
+# Files received before this wall-clock time make up the reload of the replace job.
+RELOAD_CUTOFF = "2016-07-01 00:00:00"
 EVENING_HOURS = (17, 18, 19)
 
 
@@ -80,7 +82,8 @@ def reload_first_half_year(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = workspace.raw_lines(spark, data_dir)
     files = workspace.delivered_files(spark, data_dir)
     landmark_ingest(spark, raw, files, root)
-    early = files.where(F.col("received_at") < F.lit("2016-07-01 00:00:00").cast("timestamp"))
+    cutoff = F.lit(RELOAD_CUTOFF).cast(files.schema["received_at"].dataType)
+    early = files.where(F.col("received_at") < cutoff)
     landmark_ingest(spark, raw, early, root)
     return store.read_trips(spark, root)
 

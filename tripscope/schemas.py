@@ -24,7 +24,7 @@ TRIP_FILES = T.StructType(
         T.StructField("file_id", T.LongType()),
         T.StructField("file_name", T.StringType()),
         T.StructField("header", T.StringType()),
-        T.StructField("received_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampNTZType()),
     ]
 )
 
