@@ -143,3 +143,15 @@ def test_file_reload_replaces_only_the_redelivered_name(spark):
     )
     got = dq.reload_latest_deliveries(spark, folder).collect()
     assert sorted((r["file_id"], r["pickup_location"]["lon"]) for r in got) == [(2, -73.99), (3, -73.95)]
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 32])
+def test_classification_ignores_partitioning(spark, folder, partitions):
+    from tripscope.operators.trips import classify_lines
+    from tripscope.sources.tables import valid_lines
+
+    raw = workspace.raw_lines(spark, folder)
+    files = workspace.delivered_files(spark, folder)
+    base = classify_lines(valid_lines(raw, files))
+    spread = classify_lines(valid_lines(raw.repartition(partitions), files))
+    assert spark_rows(spread) == spark_rows(base)

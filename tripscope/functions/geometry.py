@@ -56,22 +56,6 @@ def in_rect(p: Column, rect: Rect) -> Column:
     )
 
 
-def rect_ring(rect: Rect) -> list[tuple[float, float]]:
-    """The closed ring of a rectangle, counter-clockwise from the south-west corner."""
-    return [
-        (rect.min_lon, rect.min_lat),
-        (rect.max_lon, rect.min_lat),
-        (rect.max_lon, rect.max_lat),
-        (rect.min_lon, rect.max_lat),
-        (rect.min_lon, rect.min_lat),
-    ]
-
-
-def ring_literal(vertices: list[tuple[float, float]]) -> Column:
-    """A ring column from constant vertices."""
-    return F.array(*[F.struct(F.lit(float(x)).alias("lon"), F.lit(float(y)).alias("lat")) for x, y in vertices])
-
-
 def close_ring(ring: Column) -> Column:
     """Append the first vertex when the ring does not already end on it."""
     return F.when(

@@ -41,12 +41,6 @@ def parse_double(c: Column) -> Column:
     return c.try_cast("double")
 
 
-def parse_finite_double(c: Column) -> Column:
-    """Text to a finite double, or null (NaN and infinities give null)."""
-    v = parse_double(c)
-    return F.when(~F.isnan(v) & (F.abs(v) < float("inf")), v)
-
-
 def parse_timestamp(c: Column, *, stripped: bool = False) -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss' as a wall-clock TIMESTAMP_NTZ, or null.
 

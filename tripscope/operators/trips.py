@@ -24,10 +24,7 @@ from tripscope.config import LANDMARK, MONDAY_TO_SATURDAY, USED_FIELDS, Box
 from tripscope.functions.geometry import in_box, point
 from tripscope.functions.parsing import parse_double, parse_int, parse_timestamp, strip
 from tripscope.functions.temporal import hour_of, on_days
-from tripscope.schemas import REJECT_RAW_COLUMNS, TRIP_COLUMNS
-
-TYPED_COLUMNS = tuple(c for c in TRIP_COLUMNS if c != "trip_id")
-
+from tripscope.schemas import REJECT_RAW_COLUMNS
 
 def project_trips(raw: DataFrame) -> DataFrame:
     """Keep the seven fields the analysis uses, unchanged as text."""
