@@ -155,3 +155,19 @@ def test_classification_ignores_partitioning(spark, folder, partitions):
     base = classify_lines(valid_lines(raw, files))
     spread = classify_lines(valid_lines(raw.repartition(partitions), files))
     assert spark_rows(spread) == spark_rows(base)
+
+
+def test_flagship_matches_sql_on_its_trip_fields(spark, folder):
+    region = (
+        "lon >= -74.0418951311803 AND lon < -73.8330410090778 "
+        "AND lat >= 40.5695299944867 AND lat < 40.7391279531343"
+    )
+    sql = f"""
+    WITH s AS ({trip_sql.STORED_TRIPS}),
+    top AS (SELECT dropoff_hour FROM ({trip_sql.TOP_RUSH_HOURS}))
+    SELECT vendor_id, pickup_ts, dropoff_ts, passenger_count, trip_distance, dropoff_hour,
+      struct_pack(lon := lon, lat := lat)
+    FROM s WHERE dropoff_hour IN (SELECT dropoff_hour FROM top) AND {region}
+    """
+    got = tq.rush_hour_region_pickups(spark, folder).select(*TYPED)
+    assert spark_rows(got) == duck_rows(duck(folder), sql)
