@@ -56,6 +56,32 @@ def in_rect(p: Column, rect: Rect) -> Column:
     )
 
 
+def rect_vertices(rect: Rect) -> list[tuple[float, float]]:
+    """The closed ring of a rectangle, counter-clockwise from the south-west corner."""
+    return [
+        (rect.min_lon, rect.min_lat),
+        (rect.max_lon, rect.min_lat),
+        (rect.max_lon, rect.max_lat),
+        (rect.min_lon, rect.max_lat),
+        (rect.min_lon, rect.min_lat),
+    ]
+
+
+def within(p: Column, vertices: list[tuple[float, float]]) -> Column:
+    """Whether point ``p`` lies inside the constant polygon ring ``vertices``.
+
+    The envelope comparisons come first; they are plain comparisons on the
+    point's fields, so Parquet receives them as pushed filters and skips
+    distant row groups. The crossing test is unrolled into arithmetic and
+    stays in whole-stage code generation.
+    """
+    xs = [v[0] for v in vertices]
+    ys = [v[1] for v in vertices]
+    x, y = p["lon"], p["lat"]
+    envelope_test = (x >= min(xs)) & (x <= max(xs)) & (y >= min(ys)) & (y <= max(ys))
+    return envelope_test & unrolled_inside(x, y, vertices)
+
+
 def close_ring(ring: Column) -> Column:
     """Append the first vertex when the ring does not already end on it."""
     return F.when(

@@ -15,7 +15,7 @@ from tripscope.config import (
     MONDAY_TO_FRIDAY,
     TOP_K,
 )
-from tripscope.functions.geometry import in_rect, point
+from tripscope.functions.geometry import in_rect, point, rect_vertices, within
 from tripscope.functions.parsing import parse_double, parse_timestamp
 from tripscope.functions.temporal import hour_of, in_hours, weekday_of
 from tripscope.operators import rankings, trips as trip_ops
@@ -205,8 +205,12 @@ def citywide_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored-trip analyses
 
 
-def region_trips(spark: SparkSession, data_dir: str, region=DEFAULT_REGION) -> DataFrame:
-    return workspace.stored_trips(spark, data_dir).where(in_rect(F.col("pickup_location"), region))
+DEFAULT_REGION_RING = rect_vertices(DEFAULT_REGION)
+
+
+def region_trips(spark: SparkSession, data_dir: str, region=DEFAULT_REGION_RING) -> DataFrame:
+    """Stored trips picked up inside the constant polygon ``region`` (a closed ring of vertices)."""
+    return workspace.stored_trips(spark, data_dir).where(within(F.col("pickup_location"), region))
 
 
 def trips_in_listed_hours(spark: SparkSession, data_dir: str, hours=EVENING_HOURS) -> DataFrame:
@@ -217,7 +221,9 @@ def peak_hour_trips(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
     return rankings.in_peak_hours(workspace.stored_trips(spark, data_dir), k)
 
 
-def rush_hour_region_pickups(spark: SparkSession, data_dir: str, k: int = TOP_K, region=DEFAULT_REGION) -> DataFrame:
+def rush_hour_region_pickups(
+    spark: SparkSession, data_dir: str, k: int = TOP_K, region=DEFAULT_REGION_RING
+) -> DataFrame:
     """Stored trips picked up in ``region`` and dropped off in one of the ``k`` busiest hours.
 
     Hours are ranked over all stored trips. The ranking needs only the
@@ -228,7 +234,7 @@ def rush_hour_region_pickups(spark: SparkSession, data_dir: str, k: int = TOP_K,
     """
     trips = workspace.stored_trips(spark, data_dir)
     hours = [r["dropoff_hour"] for r in rankings.peak_hours(trips, k).collect()]
-    return trips.where(in_hours(F.col("dropoff_hour"), hours) & in_rect(F.col("pickup_location"), region))
+    return trips.where(in_hours(F.col("dropoff_hour"), hours) & within(F.col("pickup_location"), region))
 
 
 def hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,15 +249,15 @@ def top_hours(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     return rankings.peak_hours(workspace.stored_trips(spark, data_dir), k)
 
 
-def region_pickup_total(spark: SparkSession, data_dir: str, region=DEFAULT_REGION) -> DataFrame:
+def region_pickup_total(spark: SparkSession, data_dir: str, region=DEFAULT_REGION_RING) -> DataFrame:
     return region_trips(spark, data_dir, region).agg(F.count(F.lit(1)).alias("pickups"))
 
 
-def region_hour_counts(spark: SparkSession, data_dir: str, region=DEFAULT_REGION) -> DataFrame:
+def region_hour_counts(spark: SparkSession, data_dir: str, region=DEFAULT_REGION_RING) -> DataFrame:
     return region_trips(spark, data_dir, region).groupBy("dropoff_hour").agg(F.count(F.lit(1)).alias("pickups"))
 
 
-def region_top_hours(spark: SparkSession, data_dir: str, k: int = TOP_K, region=DEFAULT_REGION) -> DataFrame:
+def region_top_hours(spark: SparkSession, data_dir: str, k: int = TOP_K, region=DEFAULT_REGION_RING) -> DataFrame:
     counts = region_hour_counts(spark, data_dir, region)
     return rankings.top_k(counts, [F.desc("pickups"), F.asc("dropoff_hour")], k).select(
         "rank", "dropoff_hour", "pickups"
