@@ -171,3 +171,11 @@ def test_flagship_matches_sql_on_its_trip_fields(spark, folder):
     """
     got = tq.rush_hour_region_pickups(spark, folder).select(*TYPED)
     assert spark_rows(got) == duck_rows(duck(folder), sql)
+
+
+def test_peak_hour_semi_join_agrees_with_the_pruned_lookup(spark, folder):
+    from tripscope.operators.rankings import in_peak_hours
+
+    joined = in_peak_hours(workspace.stored_trips(spark, folder), 3)
+    assert "LeftSemi" in formatted_plan(joined)
+    assert spark_rows(joined) == spark_rows(tq.peak_hour_trips(spark, folder))

@@ -45,7 +45,10 @@ def peak_hours(trips: DataFrame, k: int = TOP_K) -> DataFrame:
 def in_peak_hours(trips: DataFrame, k: int = TOP_K) -> DataFrame:
     """Trips whose drop-off hour is among the table's own ``k`` busiest hours.
 
-    A left semi join against at most ``k`` rows, broadcast by construction.
+    A left semi join against at most ``k`` rows, broadcast by construction,
+    for any trips DataFrame. Over an hour-partitioned store, ranking first
+    and filtering by the resulting literal hours prunes the other hours'
+    folders instead.
     """
     top = peak_hours(trips, k).select("dropoff_hour")
     return trips.join(F.broadcast(top), "dropoff_hour", "left_semi").select(*trips.columns)

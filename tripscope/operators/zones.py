@@ -83,9 +83,14 @@ def feature_properties(features: DataFrame) -> DataFrame:
     return features.select("doc_id", "feature_pos", F.explode("properties").alias("name", "value"))
 
 
+def features_where(features: DataFrame, key: str, value: str) -> DataFrame:
+    """Features whose property ``key`` equals ``value`` exactly; a missing or null property never matches."""
+    return features.where(F.col("properties")[key] == F.lit(value))
+
+
 def borough_features(features: DataFrame, borough: str = DEFAULT_BOROUGH) -> DataFrame:
     """Features whose BoroName equals ``borough`` exactly (case, spaces and Unicode form count)."""
-    return features.where(F.col("properties")["BoroName"] == F.lit(borough)).select(
+    return features_where(features, "BoroName", borough).select(
         "doc_id", "feature_pos", F.col("properties")["NTAName"].alias("zone_name")
     )
 

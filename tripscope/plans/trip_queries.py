@@ -218,7 +218,18 @@ def trips_in_listed_hours(spark: SparkSession, data_dir: str, hours=EVENING_HOUR
 
 
 def peak_hour_trips(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    return rankings.in_peak_hours(workspace.stored_trips(spark, data_dir), k)
+    """Stored trips in the store's own ``k`` busiest drop-off hours.
+
+    The hours are ranked first (at most 24 rows) and applied as literals,
+    so the store scan reads only those hours' folders.
+    """
+    trips = workspace.stored_trips(spark, data_dir)
+    return trips.where(in_hours(F.col("dropoff_hour"), peak_hour_list(trips, k)))
+
+
+def peak_hour_list(trips: DataFrame, k: int = TOP_K) -> list[int]:
+    """The ``k`` busiest drop-off hours as a Python list (a ranking of at most 24 rows)."""
+    return [r["dropoff_hour"] for r in rankings.peak_hours(trips, k).collect()]
 
 
 def rush_hour_region_pickups(
@@ -233,7 +244,7 @@ def rush_hour_region_pickups(
     bounds into the Parquet reader.
     """
     trips = workspace.stored_trips(spark, data_dir)
-    hours = [r["dropoff_hour"] for r in rankings.peak_hours(trips, k).collect()]
+    hours = peak_hour_list(trips, k)
     return trips.where(in_hours(F.col("dropoff_hour"), hours) & within(F.col("pickup_location"), region))
 
 

@@ -135,7 +135,7 @@ def busiest_borough_zones(
 
     def catalogue_of_borough() -> DataFrame:
         feats = _features(spark, data_dir)
-        return zones.zone_catalogue(feats.where(F.col("properties")["BoroName"] == F.lit(borough)))
+        return zones.zone_catalogue(zones.features_where(feats, "BoroName", borough))
 
     catalogue = _materialised(spark, data_dir, f"borough-zones-{tag}", catalogue_of_borough)
     index = _materialised(
