@@ -180,14 +180,17 @@ def write_trips(df: DataFrame, path: str, *, by_hour: bool = True) -> None:
         out.write.parquet(path)
 
 
-def write_box_clustered(df: DataFrame, path: str, *, cell_deg: float = CELL_DEG, partitions: int = 16) -> None:
+def write_box_clustered(df: DataFrame, path: str, *, cell_deg: float = CELL_DEG, partitions: int | None = None) -> None:
     """Save trips clustered by pickup cell, so a box lookup skips distant files.
 
     Rows are range-partitioned on the Z-order key of their pickup cell,
     with a hash of the trip id as a tie-breaker so even a single hot cell
     spreads over several files; each file then covers a compact patch of
     the map and its min/max statistics exclude it from distant lookups.
+    ``partitions`` defaults to the session's shuffle partition count.
     """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = pickup_cell_key(df, cell_deg)
     (
         df.select(*TRIP_COLUMNS)

@@ -29,6 +29,8 @@ PEAK_LOOKUP_HOURS = (7, 8, 9)
 # Files received before this wall-clock time make up the reload of the replace job.
 RELOAD_CUTOFF = "2016-07-01 00:00:00"
 EVENING_HOURS = (17, 18, 19)
+# The default analysis region as a closed ring of vertices.
+DEFAULT_REGION_RING = rect_vertices(DEFAULT_REGION)
 
 
 # ---------------------------------------------------------------- ingest and store
@@ -205,9 +207,6 @@ def citywide_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored-trip analyses
 
 
-DEFAULT_REGION_RING = rect_vertices(DEFAULT_REGION)
-
-
 def region_trips(spark: SparkSession, data_dir: str, region=DEFAULT_REGION_RING) -> DataFrame:
     """Stored trips picked up inside the constant polygon ``region`` (a closed ring of vertices)."""
     return workspace.stored_trips(spark, data_dir).where(within(F.col("pickup_location"), region))
