@@ -156,5 +156,9 @@ def test_strict_numeric_cast_fails_the_query_on_a_malformed_value(spark):
     folder = one_file(spark, [line(), line(passenger_count="1.0")])
     with pytest.raises(Exception, match="malformed passenger_count"):
         tq.kept_line_numbers(spark, folder).collect()
+    with pytest.raises(Exception, match="malformed passenger_count"):
+        tq.kept_line_numbers(spark, folder).count()
+    outside = one_file(spark, [line(), line(passenger_count="x", dropoff_longitude="0")])
+    assert tq.kept_line_numbers(spark, outside).count() == 1
     good = one_file(spark, [line(), line(passenger_count=" 2")])
     assert sorted(r["passenger_count"] for r in tq.kept_line_numbers(spark, good).collect()) == [1, 2]

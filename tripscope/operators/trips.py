@@ -192,22 +192,36 @@ def classify_lines(
     )
 
 
-def strict_numeric_values(lines: DataFrame) -> DataFrame:
+def strict_numeric_values(
+    lines: DataFrame, box: Box = LANDMARK, days: Iterable[int] = MONDAY_TO_SATURDAY
+) -> DataFrame:
     """Numeric fields of the lines ingest keeps; fails the query on any missing or malformed value.
 
-    ``lines`` are in-box lines picked up on the kept days. A bad value
-    raises an error when the query runs, so no partial result escapes.
+    ``lines`` are lines of valid files; only those in the box and picked up
+    on ``days`` are converted. The check is part of the filter condition,
+    which every action evaluates (a projection would be pruned away by a
+    count), and it raises only for lines that pass the box and day tests,
+    whatever order the optimizer gives the conditions.
     """
     p = typed_fields(lines)
-
-    def strict(name: str, raw_name: str, value: Column, type_name: str) -> Column:
-        bad = F.concat(F.lit(f"malformed {raw_name}: "), F.coalesce(lines[raw_name], F.lit("<null>")))
-        return F.when(value.isNull(), F.raise_error(bad)).otherwise(value).cast(type_name).alias(name)
-
-    return lines.select(
-        strict("vendor_id", "VendorID", p["vendor_id"], "int"),
-        strict("passenger_count", "passenger_count", p["passenger_count"], "int"),
-        strict("trip_distance", "trip_distance", p["trip_distance"], "double"),
-        strict("pickup_lon", "pickup_longitude", p["pickup_lon"], "double"),
-        strict("pickup_lat", "pickup_latitude", p["pickup_lat"], "double"),
+    in_box = F.coalesce(dropoff_in_box(lines, box), F.lit(False))
+    kept = in_box & F.coalesce(on_days(p["pickup_ts"], tuple(days)), F.lit(False))
+    checks = [
+        ("VendorID", p["vendor_id"]),
+        ("passenger_count", p["passenger_count"]),
+        ("trip_distance", p["trip_distance"]),
+        ("pickup_longitude", p["pickup_lon"]),
+        ("pickup_latitude", p["pickup_lat"]),
+    ]
+    failure = F.when(~kept, F.lit(False))
+    for raw_name, value in checks:
+        message = F.concat(F.lit(f"malformed {raw_name}: "), F.coalesce(lines[raw_name], F.lit("<null>")))
+        failure = failure.when(value.isNull(), F.raise_error(message).cast("boolean"))
+    checked = lines.where(failure.otherwise(F.lit(True)))
+    return checked.select(
+        p["vendor_id"].alias("vendor_id"),
+        p["passenger_count"].alias("passenger_count"),
+        p["trip_distance"].alias("trip_distance"),
+        p["pickup_lon"].alias("pickup_lon"),
+        p["pickup_lat"].alias("pickup_lat"),
     )

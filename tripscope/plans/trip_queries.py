@@ -160,8 +160,7 @@ def day_filtered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kept_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric fields of in-box Monday-to-Saturday lines; the query fails on a malformed value."""
-    lines = trip_ops.pickup_day_filter(trip_ops.landmark_box_filter(_valid(spark, data_dir)))
-    return trip_ops.strict_numeric_values(lines)
+    return trip_ops.strict_numeric_values(_valid(spark, data_dir))
 
 
 def parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
