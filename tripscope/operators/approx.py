@@ -26,7 +26,8 @@ SUBDIVISIONS = 15
 def fine_cell_index(cells: DataFrame, keys: list[str], cell_deg: float = CELL_DEG) -> DataFrame:
     """Inside sub-cells of every boundary cell: ``keys``, part_no, cx, cy, fx, fy."""
     f = cell_deg / SUBDIVISIONS
-    boundary = cells.where(~F.col("inside"))
+    # Spread boundary cells before each becomes SUBDIVISIONS^2 sub-cells.
+    boundary = cells.where(~F.col("inside")).repartition("cx", "cy")
     steps = F.sequence(F.lit(0), F.lit(SUBDIVISIONS - 1))
     sub = boundary.withColumn("fx", F.explode(steps)).withColumn("fy", F.explode(steps))
     cx = F.col("cx") * F.lit(cell_deg) + (F.col("fx") + 0.5) * F.lit(f)

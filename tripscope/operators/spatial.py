@@ -54,6 +54,9 @@ def cell_index(parts: DataFrame, keys: list[str], cell_deg: float = CELL_DEG) ->
     to points in the cell. Cells wholly outside are left out.
     """
     d = cell_deg
+    # Hash-partition the parts so a large zone set explodes its cells in many
+    # tasks; adaptive execution coalesces a small one back into a few.
+    parts = parts.repartition(*keys, "part_no")
     with_edges = parts.select(
         *keys,
         "part_no",

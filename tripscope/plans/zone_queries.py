@@ -22,7 +22,7 @@ from tripscope.session import completed_output, fingerprint, work_root
 from tripscope.sources.tables import read_region_vertices, read_zone_documents
 
 # Bumped whenever the layout or meaning of a materialised zone table changes.
-TABLE_VERSION = 5
+TABLE_VERSION = 6
 ZONE_KEYS = ["zone_name", "borough"]
 REGION_KEYS = ["region_id", "region_name"]
 
