@@ -102,6 +102,7 @@ def current_load(spark: SparkSession, root: str) -> Load | None:
 
 
 def empty_trips(spark: SparkSession) -> DataFrame:
+    """A trip table with the declared schema and no rows."""
     return spark.createDataFrame([], TRIP)
 
 

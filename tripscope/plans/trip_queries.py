@@ -132,10 +132,12 @@ def file_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def projected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven used fields of every line of a valid file, unchanged as text."""
     return trip_ops.project_trips(_valid(spark, data_dir))
 
 
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid-file line whose seven used fields parse, typed; no landmark or day filter."""
     return trip_ops.type_trips(_valid(spark, data_dir))
 
 
@@ -149,11 +151,13 @@ def typed_lines_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_filtered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid-file lines whose drop-off lies in the inclusive landmark box, copied unchanged."""
     lines = _valid(spark, data_dir)
     return trip_ops.landmark_box_filter(lines).drop("line_ref")
 
 
 def day_filtered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid-file lines whose pickup time parses and falls Monday to Saturday, copied unchanged."""
     lines = _valid(spark, data_dir)
     return trip_ops.pickup_day_filter(lines).drop("line_ref")
 
@@ -164,6 +168,7 @@ def kept_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw times of every valid-file line with their wall-clock parse (null when unparsable)."""
     lines = _valid(spark, data_dir)
     return lines.select(
         "tpep_pickup_datetime",
@@ -174,6 +179,7 @@ def parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropoff_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drop-off hour, 0 to 23, of every valid-file line (null when the time does not parse)."""
     lines = _valid(spark, data_dir)
     return lines.select(
         "tpep_dropoff_datetime", hour_of(parse_timestamp(F.col("tpep_dropoff_datetime"))).alias("dropoff_hour")
@@ -181,6 +187,7 @@ def dropoff_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickup_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup day of the week, Monday 0 to Sunday 6, of every valid-file line."""
     lines = _valid(spark, data_dir)
     return lines.select(
         "tpep_pickup_datetime", weekday_of(parse_timestamp(F.col("tpep_pickup_datetime"))).alias("weekday")
@@ -188,6 +195,7 @@ def pickup_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (lon, lat) pickup point of every valid-file line; null when either ordinate does not parse."""
     lines = _valid(spark, data_dir)
     return lines.select(
         "pickup_longitude",
@@ -212,6 +220,7 @@ def region_trips(spark: SparkSession, data_dir: str, region=DEFAULT_REGION_RING)
 
 
 def trips_in_listed_hours(spark: SparkSession, data_dir: str, hours=EVENING_HOURS) -> DataFrame:
+    """Stored trips dropped off in the listed hours; only those hour folders are read."""
     return workspace.stored_trips(spark, data_dir).where(in_hours(F.col("dropoff_hour"), hours))
 
 
@@ -247,26 +256,32 @@ def rush_hour_region_pickups(
 
 
 def hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips per drop-off hour; hours without trips have no row."""
     return rankings.hourly_counts(workspace.stored_trips(spark, data_dir))
 
 
 def hours_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts from the quietest hour to the busiest, numbered from 1."""
     return rankings.by_volume(hour_counts(spark, data_dir))
 
 
 def top_hours(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` busiest drop-off hours, busiest first, the earlier hour winning a tie."""
     return rankings.peak_hours(workspace.stored_trips(spark, data_dir), k)
 
 
 def region_pickup_total(spark: SparkSession, data_dir: str, region=DEFAULT_REGION_RING) -> DataFrame:
+    """The number of stored trips picked up inside ``region``."""
     return region_trips(spark, data_dir, region).agg(F.count(F.lit(1)).alias("pickups"))
 
 
 def region_hour_counts(spark: SparkSession, data_dir: str, region=DEFAULT_REGION_RING) -> DataFrame:
+    """Stored trips picked up inside ``region``, counted per drop-off hour."""
     return region_trips(spark, data_dir, region).groupBy("dropoff_hour").agg(F.count(F.lit(1)).alias("pickups"))
 
 
 def region_top_hours(spark: SparkSession, data_dir: str, k: int = TOP_K, region=DEFAULT_REGION_RING) -> DataFrame:
+    """The region's own ``k`` busiest drop-off hours, which may differ from the overall ones."""
     counts = region_hour_counts(spark, data_dir, region)
     return rankings.top_k(counts, [F.desc("pickups"), F.asc("dropoff_hour")], k).select(
         "rank", "dropoff_hour", "pickups"
@@ -274,6 +289,7 @@ def region_top_hours(spark: SparkSession, data_dir: str, k: int = TOP_K, region=
 
 
 def weekday_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips per pickup day of the week and drop-off hour."""
     trips = workspace.stored_trips(spark, data_dir)
     return trips.groupBy(weekday_of(F.col("pickup_ts")).alias("weekday"), "dropoff_hour").agg(
         F.count(F.lit(1)).alias("trips")
@@ -281,11 +297,13 @@ def weekday_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips per vendor and drop-off hour."""
     trips = workspace.stored_trips(spark, data_dir)
     return trips.groupBy("vendor_id", "dropoff_hour").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips per wall-clock drop-off date, faulty dates kept as they are."""
     trips = workspace.stored_trips(spark, data_dir)
     return trips.groupBy(F.to_date("dropoff_ts").alias("dropoff_date")).agg(F.count(F.lit(1)).alias("trips"))
 

@@ -23,18 +23,22 @@ STORE_VERSION = 3
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet path of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered trip lines of ``data_dir``, with their stored position."""
     return read_trip_raw(spark, table_path(data_dir, "trip_raw"))
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered trip files of ``data_dir``."""
     return read_trip_files(spark, table_path(data_dir, "trip_files"))
 
 
 def store_root(spark: SparkSession, data_dir: str, variant: str = "landmark") -> str:
+    """Where the store built from ``data_dir``'s current trip tables lives under the work root."""
     inputs = [table_path(data_dir, "trip_raw"), table_path(data_dir, "trip_files")]
     return f"{work_root(spark)}/tripscope/stores/{variant}-v{STORE_VERSION}-{fingerprint(spark, inputs)}"
 

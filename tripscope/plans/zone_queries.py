@@ -68,34 +68,42 @@ def _trip_zone_pairs(spark: SparkSession, data_dir: str, trip_columns: list[str]
 
 
 def scan_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per GeoJSON feature: geometry type, raw coordinates and text properties."""
     return _features(spark, data_dir)
 
 
 def borough_zone_features(spark: SparkSession, data_dir: str, borough: str = DEFAULT_BOROUGH) -> DataFrame:
+    """Features whose BoroName is exactly ``borough``, with their zone name."""
     return zones.borough_features(_features(spark, data_dir), borough)
 
 
 def latest_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning feature of every zone name: the last in (doc_id, feature_pos) order."""
     return zones.latest_per_name(_features(spark, data_dir)).select("zone_name", "doc_id", "feature_pos")
 
 
 def polygon_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polygon features decoded into rings of points, shell first."""
     return zones.polygon_features(_features(spark, data_dir))
 
 
 def multipolygon_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per member polygon of every MultiPolygon feature, with its rings."""
     return zones.multipolygon_members(_features(spark, data_dir))
 
 
 def zone_property_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per feature and property, the value as text."""
     return zones.feature_properties(_features(spark, data_dir))
 
 
 def load_zone_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone catalogue, written once per input and read back."""
     return zone_table(spark, data_dir)
 
 
 def catalogue_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features the catalogue drops, supersedes or cannot use, with the issue."""
     return zones.catalogue_issues(_features(spark, data_dir))
 
 
@@ -119,6 +127,7 @@ def zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_zones(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` zones with most pickups over all boroughs; ties by zone name."""
     ranked = rankings.top_k(zone_pickups(spark, data_dir), [F.desc("pickups"), F.asc("zone_name")], k)
     return ranked.select("rank", "zone_name", "pickups")
 
@@ -152,12 +161,14 @@ def busiest_borough_zones(
 
 
 def top_zones_per_borough(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` busiest zones within every borough as written; ties by zone name."""
     per_zone = zone_pickups(spark, data_dir).where(F.col("borough").isNotNull())
     ranked = rankings.top_k(per_zone, [F.desc("pickups"), F.asc("zone_name")], k, partition_by=["borough"])
     return ranked.select("borough", "rank", "zone_name", "pickups")
 
 
 def zone_hour_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per zone and drop-off hour (trip-part pairs)."""
     pairs = _trip_zone_pairs(spark, data_dir, ["dropoff_hour", "pickup_location"])
     return pairs.groupBy("zone_name", "dropoff_hour").agg(F.count(F.lit(1)).alias("pickups"))
 
@@ -215,6 +226,7 @@ def overlapping_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zones_by_passengers(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` zones whose pickups carried the most passengers."""
     pairs = _trip_zone_pairs(spark, data_dir, ["passenger_count", "pickup_location"])
     sums = pairs.groupBy("zone_name").agg(F.sum("passenger_count").cast("long").alias("passengers"))
     per_zone = _with_all_zones(sums, zone_table(spark, data_dir).select("zone_name"), "passengers")

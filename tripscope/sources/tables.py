@@ -33,6 +33,7 @@ def read_trip_raw(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read the delivered-file table: file_id, file_name, header, received_at."""
     return spark.read.parquet(path).select("file_id", "file_name", "header", "received_at")
 
 
@@ -58,6 +59,7 @@ def valid_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def read_zone_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Read the GeoJSON document table: doc_id, file_name, published_at, body."""
     return spark.read.parquet(path).select("doc_id", "file_name", "published_at", "body")
 
 
@@ -86,4 +88,5 @@ def read_geojson_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def read_region_vertices(spark: SparkSession, path: str) -> DataFrame:
+    """Read the analysis-region vertex table."""
     return spark.read.parquet(path).select("region_id", "region_name", "vertex_no", "lon", "lat")
