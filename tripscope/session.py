@@ -83,3 +83,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of ``path`` (scheme included), as Spark reports file paths."""
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.makeQualified(hpath).toString()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripscope.config import STANDARD_COLUMNS, STANDARD_HEADER
 from tripscope.operators.joins import broadcast_if_small
+from tripscope.session import qualified
 
 
 def read_trip_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -67,23 +68,19 @@ def read_geojson_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read GeoJSON files as zone documents: one row per file, its whole text as ``body``.
 
     ``doc_id`` follows the order of ``paths``, so a later file's features
-    win over an earlier file's in the zone catalogue.
+    win over an earlier file's in the zone catalogue. Each file is one row
+    read by one task; parallelism comes from having several files.
     """
-    order = {p: i for i, p in enumerate(paths)}
+    order = [(qualified(spark, p), i) for i, p in enumerate(paths)]
     docs = spark.read.option("wholetext", True).text(paths).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body")
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
     )
-    mapping = spark.createDataFrame(
-        [(p, i) for p, i in order.items()], "path string, doc_id long"
-    )
-    return (
-        docs.join(F.broadcast(mapping), F.col("file_path").endswith(F.col("path")))
-        .select(
-            "doc_id",
-            F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
-            F.lit(None).cast("timestamp").alias("published_at"),
-            "body",
-        )
+    mapping = spark.createDataFrame(order, "path string, doc_id long")
+    return docs.join(F.broadcast(mapping), "path").select(
+        "doc_id",
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.lit(None).cast("timestamp").alias("published_at"),
+        "body",
     )
 
 
