@@ -193,3 +193,20 @@ def test_geojson_files_read_like_the_document_table(spark, folder, tmp_path):
     want = Counter((position[r["doc_id"]], r["feature_pos"], r["geometry_type"]) for r in from_table.collect())
     got = Counter((r["doc_id"], r["feature_pos"], r["geometry_type"]) for r in from_files.collect())
     assert got == want
+
+
+def test_duration_quantiles_are_within_one_percent_of_rank(spark, folder):
+    got = {r["dropoff_hour"]: r for r in tq.duration_by_hour(spark, folder).collect()}
+    by_hour: dict[int, list[float]] = {}
+    for r in workspace.stored_trips(spark, folder).select("dropoff_hour", "pickup_ts", "dropoff_ts").collect():
+        minutes = (r["dropoff_ts"] - r["pickup_ts"]).total_seconds() / 60.0
+        if 0 < minutes <= 24 * 60:
+            by_hour.setdefault(r["dropoff_hour"], []).append(minutes)
+    assert set(got) == set(by_hour)
+    for hour, values in by_hour.items():
+        values.sort()
+        n = len(values)
+        assert got[hour]["trips"] == n
+        for q, est in ((0.5, got[hour]["median_minutes"]), (0.9, got[hour]["p90_minutes"])):
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - est) < 1e-9]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n, (hour, q)
