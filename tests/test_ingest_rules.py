@@ -162,3 +162,25 @@ def test_strict_numeric_cast_fails_the_query_on_a_malformed_value(spark):
     assert tq.kept_line_numbers(spark, outside).count() == 1
     good = one_file(spark, [line(), line(passenger_count=" 2")])
     assert sorted(r["passenger_count"] for r in tq.kept_line_numbers(spark, good).collect()) == [1, 2]
+
+
+def _at(day: int, hour: int) -> dict:
+    return line(
+        tpep_pickup_datetime=f"2016-01-{day:02d} {hour:02d}:05:00",
+        tpep_dropoff_datetime=f"2016-01-{day:02d} {hour:02d}:25:00",
+    )
+
+
+def test_two_distinct_hours_give_two_top_rows_and_every_trip(spark):
+    folder = one_file(spark, [_at(4, 8), _at(5, 8), _at(6, 17)])
+    top = [(r["rank"], r["dropoff_hour"], r["trips"]) for r in tq.top_hours(spark, folder).orderBy("rank").collect()]
+    assert top == [(1, 8, 2), (2, 17, 1)]
+    assert tq.peak_hour_trips(spark, folder).count() == 3
+
+
+def test_tied_hours_rank_the_earlier_hour_first(spark):
+    folder = one_file(spark, [_at(4, 9), _at(4, 7), _at(5, 9), _at(5, 7), _at(6, 12)])
+    top = [(r["dropoff_hour"], r["trips"]) for r in tq.top_hours(spark, folder, 2).orderBy("rank").collect()]
+    assert top == [(7, 2), (9, 2)]
+    volume = [(r["position"], r["dropoff_hour"]) for r in tq.hours_by_volume(spark, folder).orderBy("position").collect()]
+    assert volume == [(1, 12), (2, 7), (3, 9)]
