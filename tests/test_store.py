@@ -179,3 +179,13 @@ def test_peak_hour_semi_join_agrees_with_the_pruned_lookup(spark, folder):
     joined = in_peak_hours(workspace.stored_trips(spark, folder), 3)
     assert "LeftSemi" in formatted_plan(joined)
     assert spark_rows(joined) == spark_rows(tq.peak_hour_trips(spark, folder))
+
+
+def test_clustered_layout_keeps_a_box_in_few_files(spark, folder):
+    path = workspace.fresh_dir(spark, "clustered-check")
+    store.write_box_clustered(workspace.stored_trips(spark, folder), path, partitions=16)
+    stored = store.read_trips_at(spark, path).select("pickup_location", F.col("_metadata.file_path").alias("f"))
+    all_files = stored.select("f").distinct().count()
+    box_files = stored.where(in_rect(F.col("pickup_location"), MIDTOWN_BOX)).select("f").distinct().count()
+    assert all_files >= 8
+    assert box_files <= all_files // 2
