@@ -60,7 +60,7 @@ CASES = [
 FAILS_ON = {("region_polygons", "odd"), ("region_pickups", "odd")}
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"] + (["sf0.1"] if os.environ.get("TEST_LARGE") else []))
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"] + (["sf0.1"] if os.environ.get("TEST_LARGE") else []))
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb_sql(spark, folder, query, sql):
     from tests.conftest import data_root
