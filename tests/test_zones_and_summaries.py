@@ -210,3 +210,12 @@ def test_duration_quantiles_are_within_one_percent_of_rank(spark, folder):
         for q, est in ((0.5, got[hour]["median_minutes"]), (0.9, got[hour]["p90_minutes"])):
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - est) < 1e-9]
             assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n, (hour, q)
+
+
+def test_region_lookup_agrees_with_the_cell_join(spark):
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/sf0.01"
+    counts = {r["region_id"]: r["pickups"] for r in zq.region_pickups(spark, folder).collect()}
+    for region_id, n in counts.items():
+        assert zq.trips_in_region(spark, folder, region_id).count() == n, region_id

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.config import CELL_DEG, DEFAULT_BOROUGH, TOP_K
-from tripscope.functions.geometry import close_ring
+from tripscope.functions.geometry import close_ring, within
 from tripscope.operators import rankings, spatial, zones
 from tripscope.operators.approx import fine_cell_index, raster_pairs
 from tripscope.plans import workspace
@@ -305,3 +305,22 @@ def region_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(counts, REGION_KEYS, "left")
         .select(*REGION_KEYS, F.coalesce("pickups", F.lit(0)).cast("long").alias("pickups"))
     )
+
+
+def region_ring(spark: SparkSession, data_dir: str, region_id: int) -> list[tuple[float, float]]:
+    """The closed ring of one analysis region, as constant vertices (one row, bounded by its vertex count)."""
+    row = region_polygons(spark, data_dir).where(F.col("region_id") == region_id).select("ring").first()
+    if row is None:
+        raise KeyError(f"no region {region_id}")
+    return [(p["lon"], p["lat"]) for p in row["ring"]]
+
+
+def trips_in_region(spark: SparkSession, data_dir: str, region_id: int) -> DataFrame:
+    """Stored trips picked up inside one named analysis region.
+
+    The region's ring becomes a constant predicate: its envelope reaches the
+    Parquet reader as pushed filters and the crossing test is unrolled into
+    arithmetic, so the lookup needs no join.
+    """
+    ring = region_ring(spark, data_dir, region_id)
+    return workspace.stored_trips(spark, data_dir).where(within(F.col("pickup_location"), ring))
