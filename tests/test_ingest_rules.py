@@ -184,3 +184,13 @@ def test_tied_hours_rank_the_earlier_hour_first(spark):
     assert top == [(7, 2), (9, 2)]
     volume = [(r["position"], r["dropoff_hour"]) for r in tq.hours_by_volume(spark, folder).orderBy("position").collect()]
     assert volume == [(1, 12), (2, 7), (3, 9)]
+
+
+def test_weekday_ingest_neither_keeps_nor_rejects_saturday_lines(spark):
+    saturday_bad = line(
+        tpep_pickup_datetime="2016-01-02 08:10:00", tpep_dropoff_datetime="2016-01-02 08:30:00", passenger_count="x"
+    )
+    monday_bad = line(passenger_count="x")
+    trips, rejects = ingest(spark, one_file(spark, [saturday_bad, monday_bad, line()]), days=(0, 1, 2, 3, 4))
+    assert trips.count() == 1
+    assert [r["tpep_pickup_datetime"] for r in rejects.collect()] == ["2016-01-04 08:10:00"]
