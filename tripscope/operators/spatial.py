@@ -106,9 +106,26 @@ def cell_index(parts: DataFrame, keys: list[str], cell_deg: float = CELL_DEG) ->
     )
 
 
+# Sizes of cell tables read from files, keyed by their files. Written
+# tables are never changed in place, so a size measured once stays right.
+_MEASURED: dict[tuple[str, ...], tuple[int, int]] = {}
+
+
+def _measure(table: DataFrame, rows: Column, edges: Column) -> tuple[int, int]:
+    """(rows, edges) of a cell table: one aggregation, remembered for file-backed tables."""
+    files = tuple(sorted(table.inputFiles()))
+    if files and files in _MEASURED:
+        return _MEASURED[files]
+    stats = table.agg(rows.alias("rows"), edges.alias("edges")).first()
+    size = (int(stats["rows"] or 0), int(stats["edges"] or 0))
+    if files:
+        _MEASURED[files] = size
+    return size
+
+
 def _sized_for_broadcast(index: DataFrame) -> bool:
-    stats = index.agg(F.count(F.lit(1)).alias("cells"), F.sum(F.size("edges")).alias("edges")).first()
-    return stats["cells"] <= BROADCAST_MAX_CELLS and (stats["edges"] or 0) <= BROADCAST_MAX_EDGES
+    cells, edges = _measure(index, F.count(F.lit(1)), F.sum(F.size("edges")))
+    return cells <= BROADCAST_MAX_CELLS and edges <= BROADCAST_MAX_EDGES
 
 
 def contained_pairs(
@@ -171,10 +188,8 @@ def with_containing_parts(
     y = F.col(f"{point_col}.lat")
     located = points.withColumn("cx", cell_of(x, cell_deg)).withColumn("cy", cell_of(y, cell_deg))
     edges_per_cell = F.aggregate("candidates", F.lit(0), lambda acc, p: acc + F.size(p["edges"]))
-    stats = candidates.agg(
-        F.sum(F.size("candidates")).alias("parts"), F.sum(edges_per_cell).alias("edges")
-    ).first()
-    if (stats["parts"] or 0) <= BROADCAST_MAX_CELLS and (stats["edges"] or 0) <= BROADCAST_MAX_EDGES:
+    parts, edges = _measure(candidates, F.sum(F.size("candidates")), F.sum(edges_per_cell))
+    if parts <= BROADCAST_MAX_CELLS and edges <= BROADCAST_MAX_EDGES:
         joined = located.join(F.broadcast(candidates), ["cx", "cy"], "left")
     else:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(SALT_BUCKETS)).cast("int")
