@@ -102,14 +102,17 @@ def inside(offsets: np.ndarray, size: int, n: int) -> np.ndarray:
     return ok
 
 
-def repeated(values: np.ndarray) -> np.ndarray:
-    """Which values occur more than once."""
-    s = np.sort(values)
-    twice = np.unique(s[1:][s[1:] == s[:-1]])
-    if not len(twice):
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``ordered``."""
+    if not len(ordered):
         return np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(twice, values), len(twice) - 1)
-    return twice[at] == values
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def repeated(values: np.ndarray, of: np.ndarray | None = None) -> np.ndarray:
+    """Which values occur more than once; with ``of``, which of those occur more than once in ``values``."""
+    s = np.sort(values)
+    return among(values if of is None else of, np.unique(s[1:][s[1:] == s[:-1]]))
 
 
 def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
