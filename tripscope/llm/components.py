@@ -44,13 +44,14 @@ def roots(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")) if found is None else found
 
 
-def component_ids(members: DataFrame, links: DataFrame) -> DataFrame:
+def component_ids(members: DataFrame, found: DataFrame) -> DataFrame:
     """(node, component_id): the smallest id of all members whose nodes are connected.
 
-    ``members`` has a row (node, id) for each thing that a node stands for.
+    ``members`` has a row (node, id) for each thing that a node stands for,
+    and ``found`` is what ``roots`` returns.
     """
     least = members.groupBy("node").agg(F.min("id").alias("least"))
-    linked = tables.kept(roots(links).join(least, "node"), "linked")
+    linked = tables.kept(found.join(least, "node"), "linked")
     smallest = linked.groupBy("root").agg(F.min("least").alias("component_id"))
     joined = linked.join(smallest, "root").select("node", "component_id")
     return least.join(joined, "node", "left").select("node", F.coalesce("component_id", "least").alias("component_id"))

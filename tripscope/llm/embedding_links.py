@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm import tables
-from tripscope.llm.components import component_ids
+from tripscope.llm.components import component_ids, roots
 
 MIN_COSINE = 0.93
 TILE = 2048
@@ -171,7 +171,7 @@ def embedding_links(
 
     found = tables.kept(dealt.groupBy("label", "size", "pair").applyInArrow(compare, "a long, b long, n long"), "vector-links")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
-    components = component_ids(rows.where("usable").select("node", "id"), found.select("a", "b"))
+    components = component_ids(rows.where("usable").select("node", "id"), roots(found.select("a", "b")))
     classes = distinct.select("node", "copies").join(counts, "node", "left").join(components, "node")
     component = F.when(F.col("usable"), F.col("component_id")).otherwise(F.col("id"))
     return (

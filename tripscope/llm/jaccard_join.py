@@ -136,14 +136,10 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return first.union(others).repartition("a", "salt").sortWithinPartitions("a", "salt", "turn").mapInArrow(compare, "a long, b long")
 
 
-def _labelled(entries: DataFrame, links: DataFrame | None) -> DataFrame:
-    """The index entries with the component of their set, without n-grams whose sets are all in one."""
-    if links is None:
-        found = entries.withColumn("part", F.col("node"))
-    else:
-        found = entries.join(roots(links), "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
+def _open(entries: DataFrame) -> DataFrame:
+    """The index entries under n-grams whose sets are in more than one part."""
     own = Window.partitionBy("shingle")
-    return found.withColumn("open", F.min("part").over(own) != F.max("part").over(own)).where("open").drop("open")
+    return entries.withColumn("open", F.min("part").over(own) != F.max("part").over(own)).where("open").drop("open")
 
 
 def similar_sets(docs: DataFrame, percent: int = MIN_PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -162,7 +158,9 @@ def similar_sets(docs: DataFrame, percent: int = MIN_PERCENT, doc_id: str = "doc
     often = read.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow()
     common = often["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(common)
-    entries = tables.kept(_labelled(index_entries(rows, common[order], often["n"].to_numpy()[order], percent).distinct(), None).drop("part"), "index")
+    entries = index_entries(rows, common[order], often["n"].to_numpy()[order], percent)
+    # Dealt out by n-gram once, for leaving out copies as well as for finding the n-grams of several sets.
+    entries = tables.kept(_open(entries.repartition("shingle").distinct().withColumn("part", F.col("node"))), "index")
 
     source = read.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
     needed = entries.select("node").distinct().join(source, "node").select("node", "first.*").withColumnsRenamed({"doc_id": "first_id", "text_hash": "first_hash"})
@@ -170,9 +168,8 @@ def similar_sets(docs: DataFrame, percent: int = MIN_PERCENT, doc_id: str = "doc
         rows.join(needed, (F.col("text_hash") == F.col("first_hash")) & F.col("doc_id").eqNullSafe(F.col("first_id"))).select("node", "text"), "set-texts"
     )
 
-    links = None
+    found, left = None, entries
     for turn in range(ROUNDS + 1):
-        left = tables.kept(_labelled(entries, links), "open-index")
         if left.isEmpty():
             break
         if turn < ROUNDS:
@@ -185,12 +182,15 @@ def similar_sets(docs: DataFrame, percent: int = MIN_PERCENT, doc_id: str = "doc
             x, y = left.alias("x"), left.alias("y")
             open_pair = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") < F.col("y.part")) & _may_link("x", "y", percent)
             pairs = x.join(y, open_pair).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-        new = tables.kept(verified(pairs.select("a", "b"), texts, percent), "set-links")
-        links = new if links is None else links.union(new)
+        links = verified(pairs.select("a", "b"), texts, percent)
+        found = tables.kept(roots(links if found is None else links.union(found)), "set-roots")
+        if turn < ROUNDS:
+            parts = entries.drop("part").join(found, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
+            left = tables.kept(_open(parts), "open-index")
 
     members = read.where("n_shingles > 0").select("node", F.col("doc_id").alias("id"))
-    none = read.sparkSession.createDataFrame([], "a long, b long")
-    components = component_ids(members, none if links is None else links)
+    none = read.sparkSession.createDataFrame([], "node long, root long")
+    components = component_ids(members, none if found is None else found)
     return (
         read.select("doc_id", "n_shingles", "text_hash", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
         .join(components, "node", "left")
