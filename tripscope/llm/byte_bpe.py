@@ -29,7 +29,7 @@ NONE = np.int32(2**31 - 1)
 #: A row takes a round for each merge, so pieces of more bytes than this go through a heap instead.
 LONGEST_ROW = 128
 #: Pieces a worker remembers between batches.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 class PairTable:
@@ -76,6 +76,8 @@ class Codec:
         self.pairs = PairTable(*np.array(pairs, np.int64).reshape(-1, 3).T)
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.known: dict[str, tuple[int, ...]] = {}
+        self.written: dict[str, str] = {}
+        self.decoded: dict[str, bytes] = {}
 
     def _merge_rows(self, pieces: list[bytes], width: int) -> list[tuple[int, ...]]:
         """Encode pieces of 2 to ``width`` bytes as one matrix."""
@@ -149,18 +151,30 @@ class Codec:
                 out[i] = ids
         return out
 
-    def split(self, texts: list[str]) -> list[list[str]]:
-        """The pieces of each text; afterwards ``known`` has the ids of them all."""
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The token ids of each text."""
+        pieces = [self.pattern.findall(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        pieces = [self.pattern.findall(t) for t in texts]
         new = list({p for ps in pieces for p in ps} - self.known.keys())
         self.known.update(zip(new, self.encode_pieces(new), strict=True))
-        return pieces
+        return [[i for p in ps for i in self.known[p]] for ps in pieces]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The token ids of each text."""
-        return [[i for p in ps for i in self.known[p]] for ps in self.split(texts)]
+    def encode_and_decode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """Each text's ids in decimal, with spaces between, and the bytes that they decode to.
+
+        Both are those of the text's pieces in order, so each distinct piece is encoded and decoded once.
+        """
+        pieces = [self.pattern.findall(t) for t in texts]
+        if len(self.written) > REMEMBERED:
+            self.written.clear()
+            self.decoded.clear()
+        new = list({p for ps in pieces for p in ps} - self.written.keys())
+        for p, ids in zip(new, self.encode_pieces(new), strict=True):
+            self.written[p] = " ".join(map(str, ids))
+            self.decoded[p] = self.decode(ids)
+        written, decoded = self.written.__getitem__, self.decoded.__getitem__
+        return [(" ".join(map(written, ps)).encode(), b"".join(map(decoded, ps))) for ps in pieces]
 
     def decode(self, ids: list[int] | tuple[int, ...]) -> bytes:
         """The bytes that the ids stand for."""
@@ -210,18 +224,13 @@ def round_trip(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: st
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(rank_file)
         for batch in slices(batches):
-            pieces = bpe.split([t or "" for t in batch.column("text").to_pylist()])
-            used = {p for ps in pieces for p in ps}
-            # Ids and bytes of a text are those of its pieces in order, so each distinct piece is written out once.
-            written = {p: " ".join(map(str, bpe.known[p])) for p in used}
-            decoded = {p: bpe.decode(bpe.known[p]) for p in used}
-            ids = [" ".join([written[p] for p in ps]).encode() for ps in pieces]
+            done = bpe.encode_and_decode([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    pa.array([x.count(b" ") + 1 if x else 0 for x in ids], pa.int64()),
-                    pa.array([hashlib.sha256(x).hexdigest() for x in ids]),
-                    pa.array([hashlib.sha256(b"".join([decoded[p] for p in ps])).hexdigest() for ps in pieces]),
+                    pa.array([ids.count(b" ") + 1 if ids else 0 for ids, _ in done], pa.int64()),
+                    pa.array([hashlib.sha256(ids).hexdigest() for ids, _ in done]),
+                    pa.array([hashlib.sha256(raw).hexdigest() for _, raw in done]),
                 ],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
