@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType
 
 from tripscope.llm import tables
 from tripscope.llm.text import slices
@@ -191,7 +192,7 @@ def codec(rank_file: str) -> Codec:
 def encode(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
     """``docs`` with its text replaced by ``ids``; a null text has no ids, like an empty one."""
     others = [c for c in docs.columns if c != text]
-    schema = docs.select(*others).schema.add("ids", "array<int>")
+    schema = docs.select(*others).schema.add("ids", ArrayType(IntegerType()))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
