@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import duck, duck_rows, formatted_plan, spark_rows
@@ -189,3 +190,36 @@ def test_clustered_layout_keeps_a_box_in_few_files(spark, folder):
     box_files = stored.where(in_rect(F.col("pickup_location"), MIDTOWN_BOX)).select("f").distinct().count()
     assert all_files >= 8
     assert box_files <= all_files // 2
+
+
+def test_a_published_load_with_missing_data_fails_instead_of_reading_as_empty(spark, tmp_path):
+    from tripscope.plans import store, workspace
+    from tests.tables import line, one_file
+
+    root = workspace.ensure_store(spark, one_file(spark, [line()]))
+    load = store.current_load(spark, root)
+    assert load.outputs == ("kept",) and store.read_rejects(spark, root).count() == 0
+    copy = store.Load(str(tmp_path), load.load_id)
+    (tmp_path / "loads" / f"load={load.load_id}" / "outcome=kept").mkdir(parents=True)
+    store.publish(spark, copy)
+    (tmp_path / "loads" / f"load={load.load_id}" / "outcome=kept").rmdir()
+    with pytest.raises(AnalysisException):
+        store.read_trips(spark, str(tmp_path)).count()
+
+
+def test_export_keeps_a_time_that_the_session_zone_skips(spark):
+    import datetime as dt
+
+    from tripscope.plans import store
+    from tripscope.schemas import TRIP
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        skipped = dt.datetime(2016, 3, 13, 2, 30)
+        values = {"trip_id": "a", "pickup_ts": skipped, "dropoff_ts": skipped}
+        row = tuple(values.get(f.name) for f in TRIP.fields)
+        text = store.text_lines(spark.createDataFrame([row], "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in TRIP.fields) + ">")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert text.count("2016-03-13 02:30:00") == 2

@@ -155,7 +155,7 @@ def test_distance_quantiles_are_within_one_percent_of_rank(spark, folder):
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n, (hour, q)
 
 
-def test_hotspots_cover_every_located_pickup(spark, folder):
+def test_hotspots_and_the_row_without_position_cover_every_pickup(spark, folder):
     clusters = mq.pickup_hotspots(spark, folder).collect()
     located = (
         workspace.stored_trips(spark, folder)
@@ -166,8 +166,10 @@ def test_hotspots_cover_every_located_pickup(spark, folder):
         )
         .count()
     )
-    assert 1 <= len(clusters) <= mq.HOTSPOTS
-    assert sum(r["trips"] for r in clusters) == located
+    placed = [r for r in clusters if r["cluster_id"] is not None]
+    assert 1 <= len(placed) <= mq.HOTSPOTS
+    assert sum(r["trips"] for r in placed) == located
+    assert sum(r["trips"] for r in clusters) == workspace.stored_trips(spark, folder).count()
 
 
 def test_forecast_covers_a_week_of_hours(spark, folder):
@@ -177,6 +179,20 @@ def test_forecast_covers_a_week_of_hours(spark, folder):
     assert spark_rows(mq.demand_forecast(spark, folder)) == Counter(tuple(r) for r in rows)
 
 
+def test_forecast_weighs_all_trips_by_age(spark):
+    import datetime as dt
+
+    last = dt.date(2016, 3, 6)
+    weeks_ago = [1] * 6 + [20] * 4 + [0]  # made-up Sunday arrivals at 9
+    rows = [(dt.datetime(2016, 3, 6, 9) - dt.timedelta(weeks=w), 9) for w in weeks_ago]
+    forecast = mq.hourly_forecast(spark.createDataFrame(rows, "dropoff_ts timestamp_ntz, dropoff_hour int"), last)
+    got = {(r["forecast_date"], r["dropoff_hour"]): r["expected_trips"] for r in forecast.collect()}
+    weight = [0.5 ** (7 * w / mq.HALF_LIFE_DAYS) for w in range(21)]
+    want = sum(weight[w] for w in weeks_ago) / sum(weight)
+    assert abs(got[dt.date(2016, 3, 13), 9] - want) < 1e-9
+    assert got[dt.date(2016, 3, 12), 9] == 0
+
+
 def test_geojson_files_read_like_the_document_table(spark, folder, tmp_path):
     from tripscope.operators import zones
     from tripscope.sources.tables import read_geojson_files
@@ -200,7 +216,7 @@ def test_duration_quantiles_are_within_one_percent_of_rank(spark, folder):
     by_hour: dict[int, list[float]] = {}
     for r in workspace.stored_trips(spark, folder).select("dropoff_hour", "pickup_ts", "dropoff_ts").collect():
         minutes = (r["dropoff_ts"] - r["pickup_ts"]).total_seconds() / 60.0
-        if 0 < minutes <= 24 * 60:
+        if minutes > 0:
             by_hour.setdefault(r["dropoff_hour"], []).append(minutes)
     assert set(got) == set(by_hour)
     for hour, values in by_hour.items():

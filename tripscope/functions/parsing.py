@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tripscope.config import TIME_FORMAT
 
 # Exactly yyyy-MM-dd HH:mm:ss with months 01-12, days 01-31, hours 00-23,
-# minutes and seconds 00-59 (so no leap second slips in).
+# minutes and seconds 00-59 (so no leap second slips in), from year 0001 on.
 _TIME_PATTERN = (
-    r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+    r"^(?!0000)[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 )
 
 

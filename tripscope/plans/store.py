@@ -36,10 +36,15 @@ from tripscope.schemas import REJECT, REJECT_RAW_COLUMNS, TRIP, TRIP_COLUMNS, TR
 from tripscope.session import create_marker, list_names, path_exists
 
 
+OUTPUTS = ("kept", "rejected")
+
+
 @dataclass(frozen=True)
 class Load:
     root: str
     load_id: str
+    #: What the load was published with, such as "kept"; unknown before that.
+    outputs: tuple[str, ...] = ()
 
     @property
     def path(self) -> str:
@@ -89,16 +94,24 @@ def write_load(classified: DataFrame, root: str, refused_files: DataFrame | None
 def publish(spark: SparkSession, load: Load) -> None:
     """Make ``load`` the current store by writing its commit marker.
 
-    The marker is an empty file named after the load; load ids sort by
-    creation time, so the greatest committed name is the current load.
+    The marker is an empty file named after the load and the outputs that
+    it wrote, so that an output that goes missing later is noticed. Load ids
+    sort by creation time, so the greatest committed name is the current load.
     """
-    create_marker(spark, f"{load.root}/commits/{load.load_id}")
+    written = [o for o in OUTPUTS if path_exists(spark, f"{load.path}/outcome={o}")]
+    create_marker(spark, f"{load.root}/commits/{'+'.join([load.load_id, *written])}")
+
+
+def published_loads(spark: SparkSession, root: str) -> list[Load]:
+    """The loads published under ``root``, the latest last (a file listing, no job)."""
+    names = [n.split("+") for n in list_names(spark, f"{root}/commits") if not n.startswith((".", "_"))]
+    return [Load(root, load_id, tuple(outputs)) for load_id, *outputs in names]
 
 
 def current_load(spark: SparkSession, root: str) -> Load | None:
     """The most recently published load under ``root``, or None (a file listing, no job)."""
-    names = [n for n in list_names(spark, f"{root}/commits") if not n.startswith((".", "_"))]
-    return Load(root, names[-1]) if names else None
+    loads = published_loads(spark, root)
+    return loads[-1] if loads else None
 
 
 def empty_trips(spark: SparkSession) -> DataFrame:
@@ -120,12 +133,14 @@ def read_trips(spark: SparkSession, root: str) -> DataFrame:
     """The stored trips of the current load, typed by the declared schema.
 
     A store whose last load kept no line reads as zero rows with the same
-    columns.
+    columns; one whose data has gone missing fails.
     """
     load = current_load(spark, root)
     if load is None:
         raise FileNotFoundError(f"no trip store has been published under {root}")
-    return read_trips_at(spark, load.trips_path)
+    if "kept" not in load.outputs:
+        return empty_trips(spark)
+    return spark.read.schema(TRIP).parquet(load.trips_path).select(*TRIP_COLUMNS)
 
 
 def read_trips_of_loads(spark: SparkSession, loads: list[Load]) -> DataFrame:
@@ -134,7 +149,8 @@ def read_trips_of_loads(spark: SparkSession, loads: list[Load]) -> DataFrame:
         return spark.createDataFrame([], TRIP_WITH_FILE)
     base = f"{loads[0].root}/loads"
     schema = T.StructType(list(TRIP_WITH_FILE.fields) + [T.StructField("load", T.StringType())])
-    paths = [load.trips_path for load in loads if path_exists(spark, load.trips_path)]
+    wanted = {load.load_id for load in loads}
+    paths = [x.trips_path for x in published_loads(spark, loads[0].root) if x.load_id in wanted and "kept" in x.outputs]
     if not paths:
         return spark.createDataFrame([], TRIP_WITH_FILE)
     return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*TRIP_WITH_FILE.fieldNames())
@@ -146,10 +162,9 @@ def read_trips_with_file(spark: SparkSession, root: str) -> DataFrame:
     if load is None:
         raise FileNotFoundError(f"no trip store has been published under {root}")
     schema = TRIP_WITH_FILE
-    try:
-        return spark.read.schema(schema).parquet(load.trips_path).select(*TRIP_COLUMNS, "file_id")
-    except AnalysisException:
+    if "kept" not in load.outputs:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(load.trips_path).select(*TRIP_COLUMNS, "file_id")
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -159,11 +174,9 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
         raise FileNotFoundError(f"no trip store has been published under {root}")
     cols = ["file_id", "reason"] + [f"raw_{c}" for c in REJECT_RAW_COLUMNS]
     schema = "file_id long, reason string, " + ", ".join(f"raw_{c} string" for c in REJECT_RAW_COLUMNS)
-    try:
-        df = spark.read.schema(schema).parquet(load.rejects_path)
-    except AnalysisException:
+    if "rejected" not in load.outputs:
         return spark.createDataFrame([], REJECT)
-    return df.select(*cols).toDF(*REJECT.fieldNames())
+    return spark.read.schema(schema).parquet(load.rejects_path).select(*cols).toDF(*REJECT.fieldNames())
 
 
 def write_trips(df: DataFrame, path: str, *, by_hour: bool = True) -> None:
@@ -216,14 +229,13 @@ def export_text(trips: DataFrame, path: str) -> None:
 
 def text_lines(trips: DataFrame) -> DataFrame:
     """The export lines of ``trips`` as a one-column DataFrame ``line``."""
-    fmt = "yyyy-MM-dd HH:mm:ss"
     return trips.select(
         F.concat_ws(
             ",",
             F.col("trip_id"),
             F.col("vendor_id").cast("string"),
-            F.date_format("pickup_ts", fmt),
-            F.date_format("dropoff_ts", fmt),
+            F.col("pickup_ts").cast("string"),
+            F.col("dropoff_ts").cast("string"),
             F.col("passenger_count").cast("string"),
             F.col("trip_distance").cast("string"),
             F.col("dropoff_hour").cast("string"),

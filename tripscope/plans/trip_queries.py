@@ -375,16 +375,13 @@ def duration_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel time to the landmark per drop-off hour: approximate median and 90th percentile, in minutes.
 
     Durations are wall-clock differences, like the times themselves. Only
-    trips with a plausible duration count (more than zero, at most a day);
-    ``trips`` says how many did. ``percentile_approx`` merges sketches
+    trips that took more than no time count; ``trips`` says how many did. ``percentile_approx`` merges sketches
     from every task, so a busy hour costs no single task more than its share.
     """
     trips = workspace.stored_trips(spark, data_dir)
     minutes = F.timestamp_diff("SECOND", F.col("pickup_ts"), F.col("dropoff_ts")) / 60.0
-    plausible = trips.select("dropoff_hour", minutes.alias("minutes")).where(
-        (F.col("minutes") > 0) & (F.col("minutes") <= 24 * 60)
-    )
-    return plausible.groupBy("dropoff_hour").agg(
+    timed = trips.select("dropoff_hour", minutes.alias("minutes")).where("minutes > 0")
+    return timed.groupBy("dropoff_hour").agg(
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("minutes", 0.5, 10000).alias("median_minutes"),
         F.percentile_approx("minutes", 0.9, 10000).alias("p90_minutes"),

@@ -19,7 +19,7 @@ from tripscope.sources.tables import read_trip_files, read_trip_raw
 
 # Bumped whenever the layout of a published trip store changes, so a store
 # written in an older layout is never read with the newer code.
-STORE_VERSION = 3
+STORE_VERSION = 4
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -295,6 +295,7 @@ def region_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored-trip pickups inside each named region; regions with none count 0."""
+    work_root(spark)  # names the checkpoint folder where the session has none yet
     regions = region_polygons(spark, data_dir).select(*REGION_KEYS, F.array(F.array("ring")).alias("geometry"))
     index = spatial.cell_index(spatial.parts_of(regions, REGION_KEYS), REGION_KEYS).checkpoint()
     trips = workspace.stored_trips(spark, data_dir).select("pickup_location")

@@ -12,6 +12,7 @@ import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -22,6 +23,8 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripscope-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
@@ -42,23 +45,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the paths, sizes and modification times of the files under ``paths``.
 
-    Only file metadata is listed; no data is read. A materialised result
-    keyed by this digest is reused only while its inputs are unchanged.
+    Spark lists the files and adds up their metadata, and no data is read. A
+    materialised result keyed by this digest is reused only while its inputs
+    are unchanged.
     """
     h = hashlib.sha256()
-    for p in paths:
-        fs, hpath = _hadoop_path(spark, p)
-        h.update(p.encode())
-        if not fs.exists(hpath):
-            h.update(b"<missing>")
-            continue
-        it = fs.listFiles(hpath, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-        for e in sorted(entries):
-            h.update(repr(e).encode())
+    there = [p for p in paths if path_exists(spark, p)]
+    h.update(repr((paths, there)).encode())
+    if there:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(there)
+        entry = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+        total = files.agg(F.count("*"), F.sum("length"), F.bit_xor(entry), F.sum(entry.cast("decimal(38,0)"))).first()
+        h.update(repr(tuple(total)).encode())
     return h.hexdigest()[:20]
 
 
