@@ -33,7 +33,7 @@ QUERY_TERMS = 12
 K1, B = 1.2, 0.75
 #: Ids in one shard; a task that reads more packs several shards.
 SHARD = 12_000_000
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 
 class WordEncoder:
@@ -41,7 +41,7 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, words: Words, end: int) -> list[np.ndarray]:
         """The ids of each text, and then ``end``."""
@@ -54,12 +54,13 @@ class WordEncoder:
             part = new[a : a + 2000]
             found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
-            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1))
-            self.known.update((w, ids[i:j]) for w, i, j in zip(part, ends.tolist(), ends[1:].tolist(), strict=False))
+            ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1))
+            raw = ids.tobytes()
+            self.known.update((w, raw[i:j]) for w, i, j in zip(part, ends.tolist(), ends[1:].tolist(), strict=False))
         per = [self.known[w] for w in distinct]
-        sizes = np.fromiter(map(len, per), np.int64, len(per))
+        sizes = np.fromiter(map(len, per), np.int64, len(per)) // 4
         starts = np.concatenate([[0], np.cumsum(sizes)])
-        flat = np.concatenate([*per, np.zeros(0, "<u4")])
+        flat = np.frombuffer(b"".join(per), "<u4")
         n = sizes[words.codes]
         at = np.concatenate([[0], np.cumsum(n)])
         ids = flat[np.repeat(starts[words.codes] - at[:-1], n) + np.arange(at[-1])]
