@@ -179,16 +179,18 @@ def word_languages(text: str, model: Model) -> list[tuple[str, str]]:
     return [(words.distinct[int(c)].as_py(), model.languages[b]) for c, b in zip(words.codes, best, strict=True)]
 
 
-def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` without its text, with ``lang_pred`` and ``score``.
+def identify(
+    docs: DataFrame, model: Model, text: str = "text", *, keep_text: bool = False, into: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """``docs`` with its language and that one's score as the columns ``into``, and with its text only if that is to be kept.
 
     The score is the language's mean probability over the words that have a
     letter. Texts that are null or have no letter, and all texts where no
     language was learned, get ``und`` with score 0. Equal probabilities go to
     the language first in the alphabet. Repeated rows each get a row.
     """
-    others = [c for c in docs.columns if c != text]
-    schema = docs.select(*others).schema.add("lang_pred", "string").add("score", "double")
+    others = [c for c in docs.columns if keep_text or c != text]
+    schema = docs.select(*[F.col(f"`{c}`") for c in others]).schema.add(into[0], "string").add(into[1], "double")
     names = np.array([*model.languages, UNKNOWN], dtype=object)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +206,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
             score = np.where(known, np.minimum(total.max(1) / np.maximum(n, 1), 1.0), 0.0)
             columns = [batch.column(c) for c in others]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(names[best], pa.string()), pa.array(score)], [*others, "lang_pred", "score"]
+                [*columns, pa.array(names[best], pa.string()), pa.array(score)], [*others, *into]
             )
 
     return docs.mapInArrow(apply, schema)

@@ -109,15 +109,15 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, per_label: int = PER_LAB
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # two labels: 2 x per_label rows at most
 
 
-def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` without its text, with ``score``: the probability of label 1.
+def score(docs: DataFrame, model: Model, text: str = "text", *, keep_text: bool = False, into: str = "score") -> DataFrame:
+    """``docs`` with the probability of label 1 as column ``into``, and with its text only if that is to be kept.
 
     A null, empty or blank text has no features, and gets the score that the
     bias alone gives. Repeated rows each get the same score.
     """
     table, bias = model.feature_logits().astype(np.float32), float(model.bias[1] - model.bias[0])
-    others = [c for c in docs.columns if c != text]
-    schema = docs.select(*others).schema.add("score", "double")
+    others = [c for c in docs.columns if keep_text or c != text]
+    schema = docs.select(*[F.col(f"`{c}`") for c in others]).schema.add(into, "double")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
@@ -128,7 +128,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
             n = words.sums(found.per_word()) + again
             logit = total / np.maximum(n, 1) + bias
             columns = [batch.column(c) for c in others]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(1 / (1 + np.exp(-logit)))], [*others, "score"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(1 / (1 + np.exp(-logit)))], [*others, into])
 
     return docs.mapInArrow(apply, schema)
 

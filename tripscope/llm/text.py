@@ -10,12 +10,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 8 << 20
+HASHED_BYTES = 1 << 18
 
 
 class Words(NamedTuple):
@@ -60,8 +60,25 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def stable_hashes(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string that is the same in every task."""
-    return pd.util.hash_array(np.asarray(strings.to_pylist(), dtype=object), categorize=False)
+    """A 64-bit hash of each string that is the same in every task: the sum of its bytes, each mixed with its place."""
+    if not len(strings):
+        return np.zeros(0, np.uint64)
+    kind = np.int64 if pa.types.is_large_string(strings.type) else np.int32
+    _, offsets, data = strings.buffers()
+    ends = np.frombuffer(offsets, kind)[strings.offset : strings.offset + len(strings) + 1].astype(np.int64)
+    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    out = np.empty(len(strings), np.uint64)
+    a = 0
+    while a < len(strings):  # some strings at a time, since every byte takes several words of memory here
+        b = max(a + 1, int(np.searchsorted(ends, ends[a] + HASHED_BYTES, "right")) - 1)
+        n = np.diff(ends[a : b + 1])
+        place = np.arange(ends[b] - ends[a]) - np.repeat(ends[a:b] - ends[a], n)
+        value = mixed(((place + 1) << 8).astype(np.uint64) + data[ends[a] : ends[b]])
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)])
+        at = ends[a : b + 1] - ends[a]
+        out[a:b] = mixed(total[at[1:]] - total[at[:-1]] + n.astype(np.uint64))
+        a = b
+    return out
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
