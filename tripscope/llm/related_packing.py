@@ -9,12 +9,14 @@ into the next sequence, whose seed it is, so no place is left empty.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from tripscope.llm.text import Words, slices, split_words, stable_hashes
 TOKENIZER_FILE = "word_bpe_49k.json"
 LENGTH = 4096
 END = 2
+#: What the tokenizer's vocabulary writes after the last token of a word.
+WORD_END = "</w>"
 #: Terms are hashed to this many, which bounds the corpus statistics.
 TERMS = 1 << 16
 #: The terms with the most weight in a seed are looked up, this many of them.
@@ -37,27 +41,62 @@ REMEMBERED = 400_000
 
 
 class WordEncoder:
-    """Token ids of texts; white space only separates words for this kind of tokenizer, so each distinct word is encoded once."""
+    """Token ids of texts, for tokenizers that ignore white space and case: each distinct word is encoded once.
+
+    Punctuation that ends a word is a token run of its own, so it is cut off
+    and a word is encoded once for all the marks that follow it.
+    """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode some words and remember them."""
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
+        self._remember(words, np.array(found.ids, "<u4"), ends)
+
+    def _learn_plain(self, words: list[str]) -> None:
+        """The same for words of letters alone, whose last token shows where each ends; this needs no positions in the text."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(words):
+            self._remember(words, ids, np.concatenate([[0], ends]))
+        else:  # a letter became several characters in lower case, or the tokenizer marks no ends
+            self._learn(words)
+
+    def _remember(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        raw, at = ids.tobytes(), (4 * ends).tolist()
+        self.known.update((w, raw[i:j]) for w, i, j in zip(words, at, at[1:], strict=False))
+
+    def _ids(self, strings: pa.Array) -> list[bytes]:
+        """The ids of each string."""
+        distinct = strings.dictionary_encode()
+        values = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        fresh = np.fromiter((w not in self.known for w in values), bool, len(values))
+        if len(self.known) + fresh.sum() > REMEMBERED:
+            self.known = {"": b""} | {w: self.known[w] for w in values if w in self.known}
+        new = distinct.dictionary.filter(pa.array(fresh))
+        plain = pc.match_substring_regex(new, r"^\p{L}+$")
+        for learn, some in ((self._learn_plain, new.filter(plain)), (self._learn, new.filter(pc.invert(plain)))):
+            for a in range(0, len(some), 2000):
+                learn(some[a : a + 2000].to_numpy(zero_copy_only=False).tolist())
+        per = [self.known[w] for w in values]
+        return [per[k] for k in distinct.indices.to_numpy().tolist()]
 
     def encode(self, words: Words, end: int) -> list[np.ndarray]:
         """The ids of each text, and then ``end``."""
-        distinct = words.distinct.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = distinct
-        for a in range(0, len(new), 2000):
-            part = new[a : a + 2000]
-            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1))
-            raw = ids.tobytes()
-            self.known.update((w, raw[i:j]) for w, i, j in zip(part, ends.tolist(), ends[1:].tolist(), strict=False))
-        per = [self.known[w] for w in distinct]
+        # The names of special tokens count in their own case only.
+        lower = pc.if_else(pc.match_substring(words.distinct, "<|"), words.distinct, pc.ascii_lower(words.distinct))
+        stem = pc.ascii_rtrim(lower, characters=string.punctuation)
+        # A capital I with a dot ends in a mark of its own in lower case, which would join the punctuation.
+        cut = pc.and_(pc.match_substring_regex(stem, r"[^\P{L}\x{130}]$|\p{N}$"), pc.invert(pc.match_substring(lower, "<|")))
+        marks = pc.if_else(cut, pc.replace_substring_regex(lower, r"^(?s:.*)[\p{L}\p{N}]", ""), "")
+        per = [a + b for a, b in zip(self._ids(pc.if_else(cut, stem, lower)), self._ids(marks), strict=True)]
         sizes = np.fromiter(map(len, per), np.int64, len(per)) // 4
         starts = np.concatenate([[0], np.cumsum(sizes)])
         flat = np.frombuffer(b"".join(per), "<u4")
@@ -83,7 +122,7 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct terms: text, term and count."""
     term = (stable_hashes(words.distinct) % np.uint64(TERMS)).astype(np.int64)
     key, count = np.unique(words.text_of_word() * TERMS + term[words.codes], return_counts=True)
-    return key // TERMS, key % TERMS, count
+    return (key // TERMS).astype(np.int32), (key % TERMS).astype(np.int32), count.astype(np.int32)
 
 
 def corpus_statistics(docs: DataFrame, text: str = "text") -> Corpus:
@@ -133,8 +172,9 @@ class Shard:
         terms = self.term[own][np.argsort(-self.weight[own], kind="stable")[:QUERY_TERMS]]
         at = np.concatenate([np.arange(self.lists[t], self.lists[t + 1]) for t in terms]) if len(terms) else np.zeros(0, np.int64)
         at = at[self.unused[self.posted[at]]]
-        found, where = np.unique(self.posted[at], return_inverse=True)
-        return found[np.argsort(-np.bincount(where, self.posted_weight[at], len(found)), kind="stable")].tolist()
+        score = np.bincount(self.posted[at], self.posted_weight[at], len(self.unused))
+        found = np.flatnonzero(score)
+        return found[np.argsort(-score[found], kind="stable")].tolist()
 
 
 def related_order(shard: Shard, sizes: list[int], length: int) -> Iterator[int]:
@@ -209,7 +249,7 @@ def pack_related(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
         for batch in slices(batches):
             words = split_words(batch.column("text"))
             doc, term, count = _terms(words)
-            terms.append((doc + len(docs_), term, count))
+            terms.append((doc + np.int32(len(docs_)), term, count))
             n_words.append(words.counts)
             docs_ += batch.column("doc_id").to_pylist()
             ids += encoder.encode(words, end)
