@@ -76,13 +76,15 @@ def index_entries(rows: DataFrame, common: np.ndarray, counts: np.ndarray, perce
     """(shingle, node, size, position) for the first n-grams of every set; ``common`` is sorted and goes last, by ``counts``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in slices(batches):
             found: dict[int, np.ndarray] = {}
             sizes = {}
             for s in shingle_sets(batch.column("text")):
                 node = set_id(s)
-                if not len(s) or node in found:
+                if not len(s) or node in seen:
                     continue
+                seen.add(node)
                 last = among(s, common)
                 if last.any():
                     tail = s[last]
