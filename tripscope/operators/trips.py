@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.config import LANDMARK, MONDAY_TO_SATURDAY, USED_FIELDS, Box
@@ -134,9 +134,26 @@ def pickup_day_filter(raw: DataFrame, days: Iterable[int] = MONDAY_TO_SATURDAY)
     return raw.where(F.coalesce(on_days(parse_timestamp(raw["tpep_pickup_datetime"]), days), F.lit(False)))
 
 
-def trip_id(line_ref: Column, file_id: Column) -> Column:
-    """A unique, repeatable trip id: the delivering file and the line's stored position."""
-    return F.concat_ws("-", file_id.cast("string"), line_ref)
+def with_trip_ids(lines: DataFrame, *, per_file: bool = True) -> DataFrame:
+    """The used fields and ``file_id`` of every line, with a unique ``trip_id`` that depends on content alone.
+
+    The id is a digest of the line's used fields and the number of the copy,
+    where lines are equal; so equal lines stay apart, and the same lines get
+    the same ids wherever and in whatever order they are stored. Copies are
+    counted within a file, whose ``file_id`` then leads the id, or over all
+    files. Counting them is one partial aggregation and a shuffle.
+    """
+    fields = [F.col(c) for c in REJECT_RAW_COLUMNS]
+    counted = lines.groupBy("file_id", *REJECT_RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = counted.withColumn("_digest", F.substring(F.sha2(F.to_json(F.array(*fields)), 256), 1, 32))
+    before = F.lit(0)
+    if not per_file:  # one row for each file that has the line
+        earlier = Window.partitionBy("_digest").orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
+        before = F.coalesce(F.sum("_copies").over(earlier), F.lit(0))
+    numbered = counted.withColumn("_before", before).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    parts = [F.col("file_id").cast("string")] if per_file else []
+    trip_id = F.concat_ws("-", *parts, F.col("_digest"), (F.col("_before") + F.col("_copy")).cast("string"))
+    return numbered.select("file_id", *fields, trip_id.alias("trip_id"))
 
 
 def classify_lines(
@@ -151,9 +168,11 @@ def classify_lines(
     days are left out. Kept rows carry the typed trip columns and
     ``file_id``; rejected rows carry ``file_id``, ``reason`` and the raw
     fields of the quarantine table. Columns that do not apply are null, so
-    both kinds fit one write.
+    both kinds fit one write. Lines without ids (:func:`with_trip_ids`), as
+    in running counts, give trips without ids.
     """
     days = tuple(days)
+    trip_id = F.col("trip_id") if "trip_id" in lines.columns else F.lit(None).cast("string")
     in_box_lines = with_parsed(lines.where(dropoff_in_box(lines, box)))
     p = parsed_columns()
     reason = first_failing_field(p)
@@ -176,7 +195,7 @@ def classify_lines(
         flagged,
         F.col("outcome").isNotNull(),
         [
-            only_kept(trip_id(F.col("line_ref"), F.col("file_id"))).alias("trip_id"),
+            only_kept(trip_id).alias("trip_id"),
             only_kept(p["vendor_id"]).alias("vendor_id"),
             only_kept(p["pickup_ts"]).alias("pickup_ts"),
             only_kept(p["dropoff_ts"]).alias("dropoff_ts"),

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from tripscope.config import DEFAULT_BOROUGH
 from tripscope.schemas import GEOJSON_DOCUMENT
 
+# A number, after whatever stands between it and the number before, whole strings included.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 _EMPTY_PARTS = "array<array<array<struct<lon:double,lat:double>>>>"
 
 
@@ -25,13 +28,21 @@ def feature_scan(documents: DataFrame) -> DataFrame:
 
     Columns: doc_id, feature_pos (0-based), geometry_type, coordinates_json, properties.
     """
-    parsed = documents.select("doc_id", F.from_json("body", GEOJSON_DOCUMENT)["features"].alias("features"))
-    return parsed.select("doc_id", F.posexplode("features").alias("feature_pos", "f")).select(
+    # The parser would write numbers anew, so their text is taken from a copy that has them in quotes.
+    quoted = F.regexp_replace("body", _NUMBER, '$1"$2"')
+    read = [F.from_json(body, GEOJSON_DOCUMENT)["features"].alias(name) for name, body in (("f", F.col("body")), ("q", quoted))]
+    parsed = documents.select("doc_id", F.arrays_zip(*read).alias("features"))
+    features = parsed.select("doc_id", F.posexplode("features").alias("feature_pos", "both")).select("doc_id", "feature_pos", "both.*")
+
+    def as_written(name: Column, value: Column) -> Column:
+        return F.when(value.startswith("{") | value.startswith("["), value).otherwise(F.col("q.properties")[name])
+
+    return features.select(
         "doc_id",
         F.col("feature_pos").cast("int").alias("feature_pos"),
         F.col("f.geometry.type").alias("geometry_type"),
         F.col("f.geometry.coordinates").alias("coordinates_json"),
-        F.col("f.properties").alias("properties"),
+        F.transform_values("f.properties", as_written).alias("properties"),
     )
 
 

@@ -5,7 +5,7 @@ Layout under a store root::
     loads/load=<id>/outcome=kept/dropoff_hour=H/part-*.parquet      stored trips
     loads/load=<id>/outcome=rejected/dropoff_hour=.../part-*.parquet quarantined lines
     loads/load=<id>/refused_files/                                   files with a foreign header
-    commits/<id>                                                     empty marker per published load
+    commits/<place>+<id>+<outputs>                                   empty marker per published load
 
 One pass over the input writes both the trips and the rejected lines. A
 load becomes the store only when its commit record is written, after the
@@ -70,7 +70,7 @@ def pickup_cell_key(df: DataFrame, cell_deg: float = CELL_DEG):
     )
 
 
-def write_load(classified: DataFrame, root: str, refused_files: DataFrame | None = None) -> Load:
+def write_load(classified: DataFrame, root: str, refused_files: DataFrame | None = None, partitions: int | None = None) -> Load:
     """Write classified lines (kept and rejected) as a new, not yet published load.
 
     Rows are rebalanced by (outcome, hour) so adaptive execution sizes the
@@ -79,7 +79,7 @@ def write_load(classified: DataFrame, root: str, refused_files: DataFrame | None
     """
     load = Load(root, f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}")
     (
-        classified.hint("rebalance", "outcome", "dropoff_hour")
+        classified.hint("rebalance", *([partitions] if partitions else []), "outcome", "dropoff_hour")
         .withColumn("_cell", pickup_cell_key(classified))
         .sortWithinPartitions("outcome", "dropoff_hour", "_cell")
         .drop("_cell")
@@ -94,18 +94,23 @@ def write_load(classified: DataFrame, root: str, refused_files: DataFrame | None
 def publish(spark: SparkSession, load: Load) -> None:
     """Make ``load`` the current store by writing its commit marker.
 
-    The marker is an empty file named after the load and the outputs that
-    it wrote, so that an output that goes missing later is noticed. Load ids
-    sort by creation time, so the greatest committed name is the current load.
+    The marker is an empty file named after its place in the order of
+    publishing, the load, and the outputs that it wrote, so that an output
+    that goes missing later is noticed. The load published last is current,
+    whichever was started first.
     """
+    place = max((int(n.split("+")[0]) for n in _markers(spark, load.root)), default=0) + 1
     written = [o for o in OUTPUTS if path_exists(spark, f"{load.path}/outcome={o}")]
-    create_marker(spark, f"{load.root}/commits/{'+'.join([load.load_id, *written])}")
+    create_marker(spark, f"{load.root}/commits/{'+'.join([f'{place:012d}', load.load_id, *written])}")
+
+
+def _markers(spark: SparkSession, root: str) -> list[str]:
+    return [n for n in list_names(spark, f"{root}/commits") if not n.startswith((".", "_"))]
 
 
 def published_loads(spark: SparkSession, root: str) -> list[Load]:
     """The loads published under ``root``, the latest last (a file listing, no job)."""
-    names = [n.split("+") for n in list_names(spark, f"{root}/commits") if not n.startswith((".", "_"))]
-    return [Load(root, load_id, tuple(outputs)) for load_id, *outputs in names]
+    return [Load(root, load_id, tuple(outputs)) for _, load_id, *outputs in (n.split("+") for n in _markers(spark, root))]
 
 
 def current_load(spark: SparkSession, root: str) -> Load | None:

@@ -6,6 +6,8 @@ from the folder (see :mod:`tripscope.plans.workspace`).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from tripscope.operators.joins import broadcast_if_small
 from tripscope.plans import store, workspace
 from tripscope.plans.ingest import landmark_ingest
 from tripscope.schemas import TRIP_COLUMNS
+from tripscope.session import completed_output
 from tripscope.sources.tables import valid_lines, with_validity
 
 PEAK_LOOKUP_HOURS = (7, 8, 9)
@@ -97,9 +100,16 @@ def hour_partitioned_lookup(spark: SparkSession, data_dir: str, hours=PEAK_LOOKU
 
 
 def box_clustered_lookup(spark: SparkSession, data_dir: str, box=MIDTOWN_BOX) -> DataFrame:
-    """Stored trips picked up in ``box``, from a copy of the store clustered by pickup cell."""
-    path = workspace.fresh_dir(spark, "clustered")
-    store.write_box_clustered(workspace.stored_trips(spark, data_dir), path)
+    """Stored trips picked up in ``box``, from a copy of the store clustered by pickup cell.
+
+    The copy is written once for each load of the store.
+    """
+    root = workspace.ensure_store(spark, data_dir)
+    copies = f"{root}/clustered/{store.current_load(spark, root).load_id}"
+    path = completed_output(spark, copies)
+    if path is None:
+        path = f"{copies}/{uuid.uuid4().hex}"
+        store.write_box_clustered(store.read_trips(spark, root), path)
     return store.read_trips_at(spark, path).where(in_rect(F.col("pickup_location"), box))
 
 
@@ -142,24 +152,20 @@ def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_lines_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every typed line with its trip id (the line's file and stored position)."""
-    typed = trip_ops.type_trips(_valid(spark, data_dir), keep=("file_id", "line_ref"))
-    return typed.select(
-        trip_ops.trip_id(F.col("line_ref"), F.col("file_id")).alias("trip_id"),
-        *[c for c in TRIP_COLUMNS if c != "trip_id"],
-    )
+    """Every typed line with its trip id."""
+    return trip_ops.type_trips(trip_ops.with_trip_ids(_valid(spark, data_dir)), keep=("trip_id",)).select(*TRIP_COLUMNS)
 
 
 def box_filtered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid-file lines whose drop-off lies in the inclusive landmark box, copied unchanged."""
     lines = _valid(spark, data_dir)
-    return trip_ops.landmark_box_filter(lines).drop("line_ref")
+    return trip_ops.landmark_box_filter(lines)
 
 
 def day_filtered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid-file lines whose pickup time parses and falls Monday to Saturday, copied unchanged."""
     lines = _valid(spark, data_dir)
-    return trip_ops.pickup_day_filter(lines).drop("line_ref")
+    return trip_ops.pickup_day_filter(lines)
 
 
 def kept_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tripscope.sources.tables import read_trip_files, read_trip_raw
 
 # Bumped whenever the layout of a published trip store changes, so a store
 # written in an older layout is never read with the newer code.
-STORE_VERSION = 4
+STORE_VERSION = 5
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,7 +28,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered trip lines of ``data_dir``, with their stored position."""
+    """The delivered trip lines of ``data_dir``."""
     return read_trip_raw(spark, table_path(data_dir, "trip_raw"))
 
 

@@ -18,19 +18,8 @@ from tripscope.session import qualified
 
 
 def read_trip_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivered trip lines, adding ``line_ref``: where the line is stored.
-
-    ``line_ref`` combines a digest of the Parquet file holding the line with
-    the line's row position in that file. It is stable for the same table,
-    needs no shuffle, and tells identical lines apart.
-    """
-    df = spark.read.parquet(path)
-    ref = F.concat_ws(
-        "-",
-        F.lower(F.hex(F.xxhash64(F.col("_metadata.file_path")))),
-        F.col("_metadata.row_index").cast("string"),
-    )
-    return df.select("file_id", *STANDARD_COLUMNS, ref.alias("line_ref"))
+    """Read delivered trip lines: ``file_id`` and the 19 fields as text."""
+    return spark.read.parquet(path).select("file_id", *STANDARD_COLUMNS)
 
 
 def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
