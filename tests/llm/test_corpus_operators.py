@@ -13,6 +13,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from tripscope.llm import (
     repeated_passages,
     token_matrices,
 )
+from tripscope.llm.text import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -262,3 +264,15 @@ def test_pipeline_keeps_clean_documents_and_drops_copies(spark):
     assert kept.columns == names and kept.groupBy("text").count().where("count > 1 and length(trim(text)) > 0").isEmpty()
     packed = corpus_pipeline.run(spark, folder)
     assert packed.count() > 0 and "sequence_id" in packed.columns
+
+
+@needs_tokenizers
+def test_encoding_word_by_word_equals_the_library_on_odd_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], related_packing.TOKENIZER_FILE)
+    parts = ["a", "B", "İ", "é", "é", "'", "'s", "'S", ".", ",", "<", "<|endoftext|>", "<|ENDOFTEXT|>", "1", "漢", " ", "\n", "\xa0", "\x00", "</w>"]
+    rng = random.Random(5)
+    texts = ["", *("".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(3000))]
+    library = Tokenizer.from_file(path)
+    found = related_packing.WordEncoder(path).encode(split_words(pa.array(texts)), related_packing.END)
+    for text, ids in zip(texts, found, strict=True):
+        assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, related_packing.END], ascii(text)
