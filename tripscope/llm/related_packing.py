@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripscope.llm import tables
-from tripscope.llm.text import Words, slices, split_words, stable_hashes
+from tripscope.llm.text import Words, release_memory, slices, split_words, stable_hashes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 LENGTH = 4096
@@ -259,6 +259,8 @@ def pack_related(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
                 docs_, ids, terms, n_words, gathered = [], [], [], [], 0
         if docs_:
             yield from packed()
+        docs_, ids, terms, n_words = [], [], [], []
+        release_memory()
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(apply, PIECES)
 

@@ -6,6 +6,7 @@ Distinct words are stored once; texts are arrays of codes into them.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -151,3 +152,11 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SL
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(a, b - a)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system, since a Python worker outlives its task and would keep it from later ones."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc alone has it
+    if trim:
+        trim(0)
