@@ -10,7 +10,6 @@ its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm import tables
 from tripscope.llm.subwords import features
-from tripscope.llm.text import Words, slices, split_words
+from tripscope.llm.text import Words, split_words, text_function
 
 BUCKETS = 1 << 16
 GRAMS, AFFIXES = (2, 4), (2, 3)
@@ -189,27 +188,24 @@ def identify(
     language was learned, get ``und`` with score 0. Equal probabilities go to
     the language first in the alphabet. Repeated rows each get a row.
     """
-    others = [c for c in docs.columns if keep_text or c != text]
-    schema = docs.select(*[F.col(f"`{c}`") for c in others]).schema.add(into[0], "string").add(into[1], "double")
     names = np.array([*model.languages, UNKNOWN], dtype=object)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            words = split_words(batch.column(text))
-            lettered = pc.match_substring_regex(words.distinct, r"\p{L}").to_numpy(zero_copy_only=False)[words.codes]
-            p = word_posteriors(words, model) if model.languages else np.zeros((len(words.codes), 1))
-            own = words.text_of_word()
-            n = np.bincount(own, lettered, batch.num_rows)
-            total = np.stack([np.bincount(own, p[:, k] * lettered, batch.num_rows) for k in range(p.shape[1])], 1)
-            known = (n > 0) & bool(model.languages)
-            best = np.where(known, total.argmax(1), len(model.languages))
-            score = np.where(known, np.minimum(total.max(1) / np.maximum(n, 1), 1.0), 0.0)
-            columns = [batch.column(c) for c in others]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(names[best], pa.string()), pa.array(score)], [*others, *into]
-            )
-
-    return docs.mapInArrow(apply, schema)
+    def predict(texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        lettered = pc.match_substring_regex(words.distinct, r"\p{L}").to_numpy(zero_copy_only=False)[words.codes]
+        p = word_posteriors(words, model) if model.languages else np.zeros((len(words.codes), 1))
+        own = words.text_of_word()
+        n = np.bincount(own, lettered, len(texts))
+        total = np.stack([np.bincount(own, p[:, k] * lettered, len(texts)) for k in range(p.shape[1])], 1)
+        known = (n > 0) & bool(model.languages)
+        best = np.where(known, total.argmax(1), len(model.languages))
+        score = np.where(known, np.minimum(total.max(1) / np.maximum(n, 1), 1.0), 0.0)
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["language", "score"])
+
+    predicted = text_function(predict, "language string, score double")(F.col(f"`{text}`"))
+    found = docs.withColumn("_predicted", predicted)
+    found = found.withColumns({into[0]: F.col("_predicted.language"), into[1]: F.col("_predicted.score")}).drop("_predicted")
+    return found if keep_text else found.drop(text)
 
 
 def documents_language(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ a bounded sample of labelled documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm import tables
 from tripscope.llm.subwords import features
-from tripscope.llm.text import Words, slices, split_words
+from tripscope.llm.text import Words, split_words, text_function
 
 BUCKETS = 1 << 17
 GRAMS = (3,)
@@ -116,21 +115,17 @@ def score(docs: DataFrame, model: Model, text: str = "text", *, keep_text: bool
     bias alone gives. Repeated rows each get the same score.
     """
     table, bias = model.feature_logits().astype(np.float32), float(model.bias[1] - model.bias[0])
-    others = [c for c in docs.columns if keep_text or c != text]
-    schema = docs.select(*[F.col(f"`{c}`") for c in others]).schema.add(into, "double")
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            words = split_words(batch.column(text))
-            found = features(words.distinct, BUCKETS, GRAMS)
-            again = np.bincount(_again(words), minlength=batch.num_rows)
-            total = words.sums(found.word_sums(table)[:, 0]) + again * float(table[AGAIN, 0])
-            n = words.sums(found.per_word()) + again
-            logit = total / np.maximum(n, 1) + bias
-            columns = [batch.column(c) for c in others]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(1 / (1 + np.exp(-logit)))], [*others, into])
-
-    return docs.mapInArrow(apply, schema)
+
+    def logistic(texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        found = features(words.distinct, BUCKETS, GRAMS)
+        again = np.bincount(_again(words), minlength=len(texts))
+        total = words.sums(found.word_sums(table)[:, 0]) + again * float(table[AGAIN, 0])
+        n = words.sums(found.per_word()) + again
+        return pa.array(1 / (1 + np.exp(-(total / np.maximum(n, 1) + bias))))
+
+    scored = docs.withColumn(into, text_function(logistic, "double")(F.col(f"`{text}`")))
+    return scored if keep_text else scored.drop(text)
 
 
 def documents_quality(spark: SparkSession, folder: str) -> DataFrame:

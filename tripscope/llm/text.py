@@ -7,12 +7,14 @@ Distinct words are stored once; texts are arrays of codes into them.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 8 << 20
@@ -154,6 +156,21 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SL
             yield batch.slice(a, b - a)
 
 
+def text_function(values: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+    """A column function from one that gives a value for each text of an Arrow array.
+
+    Only the texts go to Python and only the values come back; the other
+    columns stay where they are. Spark doesn't evaluate it again for a filter.
+    """
+
+    @F.arrow_udf(returns)
+    def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in slices(pa.RecordBatch.from_arrays([texts], ["text"]) for texts in arrays):
+            yield values(batch.column("text"))
+
+    return apply.asNondeterministic()
+
+
 def release_memory() -> None:
     """Return freed memory to the system, since a Python worker outlives its task and would keep it from later ones."""
     pa.default_memory_pool().release_unused()
