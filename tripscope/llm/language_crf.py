@@ -159,8 +159,9 @@ def train(texts: list[str], languages: list[str], epochs: int = 4, rate: float =
 def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     """Learn from ``labelled`` (doc_id, text, lang), from at most ``per_language`` documents of each language."""
     ids = labelled.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang").distinct()
-    chosen = tables.labelled_sample(ids, "lang", "doc_id", per_language)
-    # The sample is bounded, but for the number of languages; Spark picks the join by its size.
+    # The sample is bounded, but for the number of languages. Written first, it has a size by which Spark
+    # picks the join, and a small one needs no shuffle of the texts.
+    chosen = tables.kept(tables.labelled_sample(ids, "lang", "doc_id", per_language), "language-sample")
     rows = labelled.join(chosen, ["doc_id", "lang"]).select("doc_id", "lang", "text").orderBy("doc_id", "lang", "text").collect()
     return train([r.text for r in rows if r.text], [r.lang for r in rows if r.text])
 
