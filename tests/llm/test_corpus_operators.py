@@ -266,6 +266,15 @@ def test_pipeline_keeps_clean_documents_and_drops_copies(spark):
     assert packed.count() > 0 and "sequence_id" in packed.columns
 
 
+def test_distinct_documents_keep_unlike_texts_with_null_or_shared_ids(spark):
+    texts = [" ".join(f"{x}{k}" for k in range(30)) for x in "abcdefg"]
+    rows = [(None, texts[0], 1), (None, texts[1], 1), (None, texts[1], 2), (5, texts[2], 1), (5, texts[3], 1), (5, texts[3], 1),
+            (9, texts[4], 1), (7, texts[4] + " end", 1), (None, texts[4], 1), (None, texts[5], 1), (3, "", 1), (3, None, 1), (None, "", 1)]
+    kept = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string, n int"), "")
+    want = [rows[i] for i in (0, 1, 3, 4, 7, 9, 10, 11, 12)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+
+
 @needs_tokenizers
 def test_encoding_word_by_word_equals_the_library_on_odd_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], related_packing.TOKENIZER_FILE)

@@ -45,7 +45,7 @@ def roots(links: DataFrame) -> DataFrame:
 
 
 def component_ids(members: DataFrame, found: DataFrame) -> DataFrame:
-    """(node, component_id): the smallest id of all members whose nodes are connected.
+    """(node, component_id, root): the smallest id of all members whose nodes are connected, and the node that stands for them.
 
     ``members`` has a row (node, id) for each thing that a node stands for,
     and ``found`` is what ``roots`` returns.
@@ -53,5 +53,7 @@ def component_ids(members: DataFrame, found: DataFrame) -> DataFrame:
     least = members.groupBy("node").agg(F.min("id").alias("least"))
     linked = tables.kept(found.join(least, "node"), "linked")
     smallest = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    joined = linked.join(smallest, "root").select("node", "component_id")
-    return least.join(joined, "node", "left").select("node", F.coalesce("component_id", "least").alias("component_id"))
+    joined = linked.join(smallest, "root").select("node", "component_id", "root")
+    return least.join(joined, "node", "left").select(
+        "node", F.coalesce("component_id", "least").alias("component_id"), F.coalesce("root", "node").alias("root")
+    )

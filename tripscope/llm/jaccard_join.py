@@ -145,13 +145,15 @@ def _open(entries: DataFrame) -> DataFrame:
 
 
 def similar_sets(docs: DataFrame, percent: int = MIN_PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles, component_id, text_hash.
+    """One row per row of ``docs``: doc_id, n_shingles, component_id, text_hash, root.
 
     Words are compared with A to Z in lower case. Documents link when their
     sets of five-word n-grams have at least ``percent`` of their union in
     common, and ``component_id`` is the smallest id that links lead to. A text
     without words links with nothing and is its own component, as is each
-    such row when rows repeat. Other columns of ``docs`` are ignored.
+    such row when rows repeat. ``root`` is the same for the rows of one
+    component even where ids are null or shared by unlike texts, and null for
+    a text without words. Other columns of ``docs`` are ignored.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text"))
     read = tables.kept(
@@ -196,10 +198,10 @@ def similar_sets(docs: DataFrame, percent: int = MIN_PERCENT, doc_id: str = "doc
     return (
         read.select("doc_id", "n_shingles", "text_hash", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
         .join(components, "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash", "root")
     )
 
 
 def documents_similar_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The components of similar documents of a data folder."""
-    return similar_sets(tables.read(spark, folder, "documents")).drop("text_hash")
+    return similar_sets(tables.read(spark, folder, "documents")).drop("text_hash", "root")
