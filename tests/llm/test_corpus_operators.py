@@ -11,6 +11,7 @@ import os
 import random
 import re
 import zlib
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -153,6 +154,32 @@ def test_license_notices_are_found_when_edited_and_embedded(spark):
     assert sorted((r.doc_id, r.notice) for r in got if r.notice != "Apache-2.0 short") == [(1, "Apache-2.0 header"), (2, "MIT short"), (2, "MIT short")]
 
 
+def test_license_notices_tell_families_versions_and_full_texts_apart(spark):
+    def full(name):
+        return files("tripscope.llm").joinpath("license_texts", f"{name}.txt").read_text()
+
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"
+    want = {
+        "Licensed under the MIT License": "MIT short",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0 short",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0 short",
+        "Distributed under the GNU Lesser General Public License v2.1": "LGPL-2.1 short",
+        "Released under the BSD 3-Clause License": "BSD-3-Clause short",
+        "Text is available under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        f"{gnu}; either version 2 of the License, or any later version.": "GPL-2.0 header",
+        f"{gnu}.": "GPL header",
+    } | {full(x): f"{x} text" for x in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause")}
+    long = ["GPL-3.0", "AGPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0"]
+    rows = [*enumerate(f"some words before it. {t} And some words after it." for t in want), *((100 + i, full(x)) for i, x in enumerate(long))]
+    found = {}
+    for r in license_scan.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, set()).add(r.notice)
+    assert [found.get(i) for i in range(len(want))] == [{x} for x in want.values()]
+    for i, name in enumerate(long):
+        texts = [x.removesuffix(" text").split(" or ") for x in found[100 + i] if x.endswith(" text")]
+        assert [name] in texts and all(name in x for x in texts)
+
+
 def test_language_posteriors_do_not_depend_on_the_blocks():
     rng = np.random.default_rng(1)
     emissions, transitions = rng.normal(size=(130, 3)), rng.normal(size=(3, 3))

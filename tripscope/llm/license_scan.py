@@ -3,8 +3,10 @@
 For each notice, windows of its own length step through every text by half
 that length. A window whose minimum under one of the hash functions equals
 the notice's minimum under it retrieves the notice, and the share of the
-notice's five-word shingles found there then decides. Everything runs in
-Spark's own expressions.
+notice's five-word shingles found there then decides. Of different notices
+that match in one place, the one with the most matching and fewest missing
+words is returned.
+Everything runs in Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -15,34 +17,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm import tables
+from tripscope.llm.license_wordings import wordings
 
 SHINGLE = 5
 MIN_CONTAINMENT = 0.75
+#: A notice of fewer shingles must be there word for word: one other word at its end, such as a version, makes it another licence.
+SHORT = 4 * SHINGLE
 #: A notice that is three quarters there, in a window that misses a quarter of it, still has Jaccard similarity 1/3.
 WORST_SIMILARITY = 1 / 3
 RETRIEVAL_PROBABILITY = 0.998
 
-#: Licence notices in common use: short forms, and the headers that the licences recommend.
+#: Headers and grants that are looked for besides the names, GNU headers and full texts of ``license_wordings``.
 NOTICES = {
-    "Apache-2.0 short": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
         "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
         "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."
     ),
-    "MIT short": "Released under the MIT License.",
     "MIT grant": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction"
     ),
-    "GPL-3.0 short": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation"
-    ),
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
 }
 
 
@@ -69,19 +65,36 @@ def _least(shingles: Column, band: Column) -> Column:
     return F.array_min(F.transform(shingles, lambda s: F.struct(F.xxhash64(s, band).alias("hash"), s.alias("shingle"))))
 
 
-def notice_bands(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
-    """A row for each notice and band: its shingles, and its minimum. It is as small as the list of notices."""
-    texts = spark.createDataFrame(list(notices.items()), "notice string, body string")
+def notice_bands(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
+    """A row for each wording of a notice and band: its shingles, and its minimum. It is as small as the list of wordings.
+
+    Windows of up to three shingles begin at every word, so that one equals the wording and a single band finds it.
+    """
+    texts = spark.createDataFrame(notices, "notice string, body string")
+    last = F.when(F.size("shingles") <= 3, F.lit(0)).otherwise(F.lit(bands_needed() - 1))
     return (
         _shingles(texts, "body")
         .where(F.size("shingles") > 0)
         .withColumn("shingles", F.array_distinct("shingles"))
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands_needed() - 1))))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), last)))
         .withColumn("least", _least(F.col("shingles"), F.col("band")))
         .select("notice", F.col("shingles").alias("wanted"), "band", "least.hash", F.col("least.shingle").alias("anchor"))
     )
 
 
+def _best_in_place(matches: Column) -> Column:
+    """The matches that no better match of another notice overlaps; better is more matching shingles, less two for each missing one."""
+
+    def beaten(m: Column) -> Column:
+        def beats(o: Column) -> Column:
+            better = F.struct(o["score"], o["notice"]) > F.struct(m["score"], m["notice"])
+            return (o["notice"] != m["notice"]) & (o["first"] <= m["last"]) & (m["first"] <= o["last"]) & better
+
+        return F.exists(matches, beats)
+
+    return F.filter(matches, lambda m: ~beaten(m))
+
+
 def license_notices(
     docs: DataFrame, notices: dict[str, str] | None = None, doc_id: str = "doc_id", text: str = "text", containment: float = MIN_CONTAINMENT
 ) -> DataFrame:
@@ -91,10 +104,11 @@ def license_notices(
     ``first_word`` where the first such window begins, counted from 0 (an
     earlier word when the window reaches over the start of the notice).
     Documents without a notice, and null, empty or very short texts, have no
-    row. Repeated rows of ``docs`` each get their own.
+    row. Repeated rows of ``docs`` each get their own. ``notices`` replaces
+    the wordings that are looked for.
     """
     spark = docs.sparkSession
-    bands = notice_bands(spark, notices or NOTICES).collect()  # notices times bands
+    bands = notice_bands(spark, list((notices or NOTICES).items()) + ([] if notices else wordings())).collect()  # wordings times bands
     if not bands:
         return spark.createDataFrame([], "doc_id long, notice string, containment double, first_word int, n_windows long")
     templates = spark.createDataFrame(bands, "notice string, wanted array<long>, band int, hash long, anchor long")
@@ -127,10 +141,25 @@ def license_notices(
     )
     begin = F.greatest(F.col("start") - step, F.lit(0))
     wider = F.slice("near", F.greatest(begin - F.col("from"), F.lit(0)) + 1, size + 2 * step)
-    share = F.size(F.array_intersect("wanted", wider)) / size
+    n = F.size(F.array_intersect("wanted", wider))
+    needed = F.when(size < SHORT, F.lit(1.0)).otherwise(F.lit(containment))
+    places = F.filter(F.transform(F.col("wider"), lambda s, i: F.when(F.array_contains("wanted", s), i)), lambda i: i.isNotNull())
+    matches = (
+        windows.select("row", "doc_id", "notice", "wanted", begin.alias("begin"), wider.alias("wider"), n.alias("n"), (n / size).alias("share"))
+        .where(F.col("share") >= needed)
+        .withColumn("places", places)
+        .select("row", "doc_id", F.struct(
+            "notice", "begin", "share",
+            (3 * F.col("n") - 2 * F.size("wanted")).alias("score"),
+            (F.col("begin") + F.element_at("places", 1)).alias("first"),
+            (F.col("begin") + F.element_at("places", -1) + (SHINGLE - 1)).alias("last"),
+        ).alias("match"))
+    )
     return (
-        windows.select("row", "doc_id", "notice", begin.alias("begin"), share.alias("share"))
-        .where(F.col("share") >= containment)
+        matches.groupBy("row", "doc_id")
+        .agg(F.collect_set("match").alias("matches"))
+        .select("row", "doc_id", F.explode(_best_in_place(F.col("matches"))).alias("match"))
+        .select("row", "doc_id", "match.*")
         .groupBy("row", "doc_id", "notice")
         .agg(F.max("share").alias("containment"), F.min("begin").alias("first_word"), F.count_distinct("begin").alias("n_windows"))
         .drop("row")
