@@ -207,6 +207,20 @@ def test_models_are_right_on_held_out_documents(spark):
     assert scored.where("quality = predicted").count() >= 0.95 * scored.count() > 0
 
 
+def test_texts_in_a_language_that_was_not_learned_go(spark):
+    docs = spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet").where("lang is not null and text rlike '[a-z]{3}'")
+    odd = ["Ang lahat ng tao ay isinilang na malaya at pantay-pantay sa karangalan at mga karapatan", "qwzx vbnk plrt xxgh zzkw mnbq trwp"]
+    model = language_crf.fit(docs.select("doc_id", "text", "lang"))
+    strange = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(odd)], "doc_id long, text string")
+    both = docs.unionByName(strange, allowMissingColumns=True)
+    kept = corpus_pipeline.known_language(spark, both, "")
+    assert kept.where("doc_id < 0").isEmpty() and 0 < model.least_seen < 1
+    fold = F.pmod("doc_id", F.lit(4)) == 1
+    learned = language_crf.fit(docs.where(~fold).select("doc_id", "text", "lang"))
+    seen = language_crf.identify(docs.where(fold), learned, into=("l", "s", "seen"))
+    assert seen.where(F.col("seen") >= learned.least_seen).count() >= 0.97 * seen.count() > 0
+
+
 @needs_tokenizers
 def test_byte_bpe_equals_the_tokenizer_library(spark, docs):
     rank_file = os.path.join(TOKENIZERS, byte_bpe.RANK_FILE)

@@ -10,6 +10,7 @@ its words.
 
 from __future__ import annotations
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm import tables
 from tripscope.llm.subwords import features
-from tripscope.llm.text import Words, split_words, text_function
+from tripscope.llm.text import Words, among, split_words, stable_hashes, text_function
 
 BUCKETS = 1 << 16
 GRAMS, AFFIXES = (2, 4), (2, 3)
@@ -33,11 +34,51 @@ BLOCK = 32
 
 
 class Model(NamedTuple):
-    """Languages, feature weights (buckets by languages), and transition weights (from, to)."""
+    """Languages, feature weights (buckets by languages), and transition weights (from, to).
+
+    ``seen`` has the hashes of all words learned from, sorted. A text in one
+    of the languages has at least the share ``least_seen`` of its words there.
+    """
 
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    seen: np.ndarray = np.zeros(0, np.uint64)
+    least_seen: float = 0.0
+
+
+def _lettered(words: Words) -> np.ndarray:
+    """Whether each word of the texts has a letter."""
+    return pc.match_substring_regex(words.distinct, r"\p{L}").to_numpy(zero_copy_only=False)[words.codes]
+
+
+def _word_hashes(words: Words) -> np.ndarray:
+    """A hash of each distinct word, in lower case without the marks around it."""
+    return stable_hashes(pc.ascii_trim(pc.utf8_lower(words.distinct), characters=string.punctuation))
+
+
+def seen_shares(words: Words, seen: np.ndarray) -> np.ndarray:
+    """Per text, the share of its words with a letter that are in ``seen``; 0 where it has none."""
+    own, lettered = words.text_of_word(), _lettered(words)
+    known = among(_word_hashes(words), seen)[words.codes] & lettered
+    n = len(words.offsets) - 1
+    return np.bincount(own, known, n) / np.maximum(np.bincount(own, lettered, n), 1)
+
+
+def with_vocabulary(model: Model, texts: list[str]) -> Model:
+    """``model`` with the words of ``texts``, and the share of them to ask of a text.
+
+    That is half of what is usual in texts that were held out: every fifth
+    text is compared with the words of the others, in turns.
+    """
+    shares = []
+    for k in range(5):
+        others = [t for i, t in enumerate(texts) if i % 5 != k]
+        if others and texts[k::5]:
+            seen = np.unique(_word_hashes(split_words(pa.array(others, pa.string()))))
+            shares.append(seen_shares(split_words(pa.array(texts[k::5], pa.string())), seen))
+    every = np.unique(_word_hashes(split_words(pa.array(texts, pa.string()))))
+    return model._replace(seen=every, least_seen=float(np.median(np.concatenate(shares))) / 2 if shares else 0.0)
 
 
 def posteriors(emissions: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +204,8 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     # picks the join, and a small one needs no shuffle of the texts.
     chosen = tables.kept(tables.labelled_sample(ids, "lang", "doc_id", per_language), "language-sample")
     rows = labelled.join(chosen, ["doc_id", "lang"]).select("doc_id", "lang", "text").orderBy("doc_id", "lang", "text").collect()
-    return train([r.text for r in rows if r.text], [r.lang for r in rows if r.text])
+    texts = [r.text for r in rows if r.text]
+    return with_vocabulary(train(texts, [r.lang for r in rows if r.text]), texts)
 
 
 def word_posteriors(words: Words, model: Model) -> np.ndarray:
@@ -180,20 +222,22 @@ def word_languages(text: str, model: Model) -> list[tuple[str, str]]:
 
 
 def identify(
-    docs: DataFrame, model: Model, text: str = "text", *, keep_text: bool = False, into: tuple[str, str] = ("lang_pred", "score")
+    docs: DataFrame, model: Model, text: str = "text", *, keep_text: bool = False, into: tuple[str, ...] = ("lang_pred", "score")
 ) -> DataFrame:
     """``docs`` with its language and that one's score as the columns ``into``, and with its text only if that is to be kept.
 
     The score is the language's mean probability over the words that have a
     letter. Texts that are null or have no letter, and all texts where no
     language was learned, get ``und`` with score 0. Equal probabilities go to
-    the language first in the alphabet. Repeated rows each get a row.
+    the language first in the alphabet. A third name in ``into`` gets the share
+    of those words that the model has seen, which is low for a language that
+    it did not learn. Repeated rows each get a row.
     """
     names = np.array([*model.languages, UNKNOWN], dtype=object)
 
     def predict(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        lettered = pc.match_substring_regex(words.distinct, r"\p{L}").to_numpy(zero_copy_only=False)[words.codes]
+        lettered = _lettered(words)
         p = word_posteriors(words, model) if model.languages else np.zeros((len(words.codes), 1))
         own = words.text_of_word()
         n = np.bincount(own, lettered, len(texts))
@@ -201,11 +245,13 @@ def identify(
         known = (n > 0) & bool(model.languages)
         best = np.where(known, total.argmax(1), len(model.languages))
         score = np.where(known, np.minimum(total.max(1) / np.maximum(n, 1), 1.0), 0.0)
-        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["language", "score"])
+        seen = seen_shares(words, model.seen) if len(into) > 2 else np.zeros(len(texts))
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.array(seen)], ["language", "score", "seen"])
 
-    predicted = text_function(predict, "language string, score double")(F.col(f"`{text}`"))
+    predicted = text_function(predict, "language string, score double, seen double")(F.col(f"`{text}`"))
     found = docs.withColumn("_predicted", predicted)
-    found = found.withColumns({into[0]: F.col("_predicted.language"), into[1]: F.col("_predicted.score")}).drop("_predicted")
+    values = zip(into, ("language", "score", "seen"), strict=False)
+    found = found.withColumns({name: F.col(f"_predicted.{value}") for name, value in values}).drop("_predicted")
     return found if keep_text else found.drop(text)
 
 
