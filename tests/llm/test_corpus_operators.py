@@ -103,6 +103,13 @@ def test_line_quality_rejects_documents_made_of_a_hosts_common_lines(spark):
     assert not got[99].kept and not got[99].base_failed
 
 
+def test_line_quality_removes_a_line_of_many_texts_from_a_large_host(spark):
+    rows = [(i, f"all rights reserved by this paper\ntext {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" if i < 110 else f"x{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}", "h")
+            for i in range(2500)]
+    got = line_quality.line_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in got.where("removed_lines = array(0)").collect()} == set(range(110))
+
+
 def test_similar_sets_match_brute_force(docs):
     sets = {}
     for i, text in enumerate(made_texts()):

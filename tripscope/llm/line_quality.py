@@ -27,6 +27,8 @@ DIGITS = re.compile(r"\d+")
 #: A line is removed when more than MAX_DOCS different texts of its host hold it, and more than MAX_SHARE of them.
 MAX_DOCS = 10
 MAX_SHARE = 0.05
+#: Above so many texts it is removed however many its host has.
+ALWAYS_DOCS = 100
 #: A document is rejected when less than this share of its words is left.
 MIN_LEFT = 0.5
 MIN_WORDS = 20
@@ -104,6 +106,7 @@ def line_quality(
     max_docs: int = MAX_DOCS,
     max_share: float = MAX_SHARE,
     min_left: float = MIN_LEFT,
+    always_docs: int = ALWAYS_DOCS,
 ) -> DataFrame:
     """One row per row of ``docs``: its base measures, the verdict, and the numbers of the lines to remove.
 
@@ -132,7 +135,7 @@ def line_quality(
     frequent = (
         spread.where(F.col("n_docs") > max_docs)
         .join(hosts, "host")
-        .where(F.col("n_docs") > max_share * F.col("host_docs"))
+        .where((F.col("n_docs") > always_docs) | (F.col("n_docs") > max_share * F.col("host_docs")))
         .select("host", "line")
     )
     removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(
