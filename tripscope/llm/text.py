@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 8 << 20
 HASHED_BYTES = 1 << 18
+#: What a model sees at once: its arrays take some fifty times as much memory.
+MODEL_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -62,6 +64,20 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, codes, offsets)
 
 
+def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts joined, and where each text begins and ends; a null text has none."""
+    texts = pc.fill_null(texts, "")
+    _, offsets, data = texts.buffers()
+    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    ends = np.frombuffer(offsets, kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64) if len(texts) else np.zeros(1, np.int64)
+    return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+
+
+def translated(data: np.ndarray, ends: np.ndarray, table: bytes) -> pa.Array:
+    """The texts with each byte replaced by its entry in ``table``, which leaves those of other than ASCII characters as they are."""
+    return pa.Array.from_buffers(pa.string(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data.tobytes().translate(table))])
+
+
 def stable_hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every task: the sum of its bytes, each mixed with its place."""
     if not len(strings):
@@ -165,8 +181,9 @@ def text_function(values: Callable[[pa.Array], pa.Array], returns: str) -> Calla
 
     @F.arrow_udf(returns)
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in slices(pa.RecordBatch.from_arrays([texts], ["text"]) for texts in arrays):
+        for batch in slices((pa.RecordBatch.from_arrays([texts], ["text"]) for texts in arrays), most=MODEL_BYTES):
             yield values(batch.column("text"))
+        release_memory()
 
     return apply.asNondeterministic()
 
