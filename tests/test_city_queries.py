@@ -10,7 +10,7 @@ from statistics import median
 
 import pytest
 
-from tests.tables import line, write_tables
+from tests.tables import line, one_file, write_tables
 from tripscope.config import STANDARD_COLUMNS, STANDARD_HEADER
 from tripscope.plans import city_queries as cq
 from tripscope.plans import delivery_queries as dq
@@ -129,6 +129,12 @@ def test_rides_of_one_cell_and_of_neighbouring_cells_share(spark):
     assert [tuple(r) for r in cq.shareable_rides(spark, folder).collect()] == [(14, 7, 4)]
 
 
+def test_rides_far_off_the_map_share_too(spark):
+    starts = [("08:00:00", "-739.9"), ("08:01:00", "-739.9"), ("08:02:00", "-1e300"), ("09:00:00", "NaN"), ("09:01:00", "NaN")]
+    folder = one_file(spark, [line(tpep_pickup_datetime=f"2016-01-04 {t}", tpep_dropoff_datetime="2016-01-04 14:00:00", pickup_longitude=x) for t, x in starts])
+    assert [tuple(r) for r in cq.shareable_rides(spark, folder).collect()] == [(14, 5, 2)]
+
+
 def test_predictions_beat_the_overall_median(spark, sf001):
     rows = cq.predicted_durations(spark, sf001).collect()
     typed = tq.typed_lines(spark, sf001).select("pickup_ts", "dropoff_ts").collect()

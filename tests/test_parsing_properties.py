@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tripscope.functions.parsing import parse_int, parse_timestamp
+from tripscope.functions.parsing import parse_double, parse_int, parse_timestamp
 
 LAYOUT = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
 # Printable ASCII plus blanks and tabs, so both sides agree on what white space is.
@@ -71,3 +71,10 @@ def test_integer_parser_accepts_exactly_plain_integers(spark, texts):
             assert value == int(stripped), text
         elif stripped is None or not re.fullmatch(r"[+-]?[0-9]+", stripped):
             assert value is None, text
+
+
+def test_numbers_are_written_as_decimals_or_with_an_exponent(spark):
+    good = {"12.5": 12.5, " 12.5\t": 12.5, "-.5": -0.5, "5.": 5.0, "+1e3": 1000.0, "1.5E-2": 0.015, "Infinity": float("inf"), "0012": 12.0}
+    bad = ["12.5d", "12.5f", "12.5D ", "1F", "0x1p3", "0X10", "", " ", "-", "1,5", "1e", None]
+    df = spark.createDataFrame([(t,) for t in [*good, *bad]], "s string")
+    assert [r["v"] for r in df.select(parse_double(F.col("s")).alias("v")).collect()] == [*good.values(), *[None] * len(bad)]

@@ -198,7 +198,7 @@ def test_a_published_load_with_missing_data_fails_instead_of_reading_as_empty(sp
 
     root = workspace.ensure_store(spark, one_file(spark, [line()]))
     load = store.current_load(spark, root)
-    assert load.outputs == ("kept",) and store.read_rejects(spark, root).count() == 0
+    assert load.outputs == ("kept", "refused") and store.read_rejects(spark, root).count() == 0
     copy = store.Load(str(tmp_path), load.load_id)
     (tmp_path / "loads" / f"load={load.load_id}" / "outcome=kept").mkdir(parents=True)
     store.publish(spark, copy)

@@ -106,20 +106,22 @@ def cell_index(parts: DataFrame, keys: list[str], cell_deg: float = CELL_DEG) ->
     )
 
 
-# Sizes of cell tables read from files, keyed by their files. Written
-# tables are never changed in place, so a size measured once stays right.
-_MEASURED: dict[tuple[str, ...], tuple[int, int]] = {}
+# Sizes of cell tables read from files, keyed by their files and by what the
+# table makes of them. Written tables are never changed in place, so a size
+# measured once stays right.
+_MEASURED: dict[tuple[object, ...], tuple[int, int]] = {}
 
 
 def _measure(table: DataFrame, rows: Column, edges: Column) -> tuple[int, int]:
     """(rows, edges) of a cell table: one aggregation, remembered for file-backed tables."""
-    files = tuple(sorted(table.inputFiles()))
-    if files and files in _MEASURED:
-        return _MEASURED[files]
+    files = table.inputFiles()
+    key = (table.semanticHash(), *sorted(files))
+    if files and key in _MEASURED:
+        return _MEASURED[key]
     stats = table.agg(rows.alias("rows"), edges.alias("edges")).first()
     size = (int(stats["rows"] or 0), int(stats["edges"] or 0))
     if files:
-        _MEASURED[files] = size
+        _MEASURED[key] = size
     return size
 
 
@@ -141,20 +143,26 @@ def contained_pairs(
     Returns the point columns plus ``keys`` and ``part_no``. Points with a
     null or non-finite ordinate meet no part.
     """
-    x = F.col(f"{point_col}.lon")
-    y = F.col(f"{point_col}.lat")
+    joined = at_cells(points, index, cell_deg=cell_deg, point_col=point_col)
+    hit = F.col("inside") | inside_edges(F.col(f"{point_col}.lon"), F.col(f"{point_col}.lat"), F.col("edges"))
+    return joined.where(hit).select(*points.columns, *keys, "part_no")
+
+
+def at_cells(points: DataFrame, index: DataFrame, *, cell_deg: float = CELL_DEG, point_col: str = "pickup_location") -> DataFrame:
+    """Rows of ``points`` with every row of ``index`` (cx, cy, edges and others) for the cell that their point is in.
+
+    The index is broadcast after a size check, and otherwise joined with the
+    points salted, so that a hot cell spreads over many tasks.
+    """
+    x, y = F.col(f"{point_col}.lon"), F.col(f"{point_col}.lat")
     located = points.withColumn("cx", cell_of(x, cell_deg)).withColumn("cy", cell_of(y, cell_deg)).where(
         F.col("cx").isNotNull() & F.col("cy").isNotNull()
     )
     if _sized_for_broadcast(index):
-        joined = located.join(F.broadcast(index), ["cx", "cy"])
-    else:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(SALT_BUCKETS)).cast("int")
-        salted_points = located.withColumn("salt", salt)
-        salted_index = index.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-        joined = salted_points.join(salted_index, ["cx", "cy", "salt"]).drop("salt")
-    hit = F.col("inside") | inside_edges(x, y, F.col("edges"))
-    return joined.where(hit).select(*points.columns, *keys, "part_no")
+        return located.join(F.broadcast(index), ["cx", "cy"])
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(SALT_BUCKETS)).cast("int")
+    salted_index = index.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+    return located.withColumn("salt", salt).join(salted_index, ["cx", "cy", "salt"]).drop("salt")
 
 
 

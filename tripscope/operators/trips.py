@@ -134,14 +134,15 @@ def pickup_day_filter(raw: DataFrame, days: Iterable[int] = MONDAY_TO_SATURDAY)
     return raw.where(F.coalesce(on_days(parse_timestamp(raw["tpep_pickup_datetime"]), days), F.lit(False)))
 
 
-def with_trip_ids(lines: DataFrame, *, per_file: bool = True) -> DataFrame:
+def with_trip_ids(lines: DataFrame, *, per_file: bool = True, batch: str = "") -> DataFrame:
     """The used fields and ``file_id`` of every line, with a unique ``trip_id`` that depends on content alone.
 
     The id is a digest of the line's used fields and the number of the copy,
     where lines are equal; so equal lines stay apart, and the same lines get
     the same ids wherever and in whatever order they are stored. Copies are
     counted within a file, whose ``file_id`` then leads the id, or over all
-    files. Counting them is one partial aggregation and a shuffle.
+    files. Counting them is one partial aggregation and a shuffle. ``batch``
+    leads the ids of lines that are numbered apart from others of their file.
     """
     fields = [F.col(c) for c in REJECT_RAW_COLUMNS]
     counted = lines.groupBy("file_id", *REJECT_RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
@@ -151,7 +152,8 @@ def with_trip_ids(lines: DataFrame, *, per_file: bool = True) -> DataFrame:
         earlier = Window.partitionBy("_digest").orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
         before = F.coalesce(F.sum("_copies").over(earlier), F.lit(0))
     numbered = counted.withColumn("_before", before).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    parts = [F.col("file_id").cast("string")] if per_file else []
+    parts = [F.lit(batch)] if batch else []
+    parts += [F.col("file_id").cast("string")] if per_file else []
     trip_id = F.concat_ws("-", *parts, F.col("_digest"), (F.col("_before") + F.col("_copy")).cast("string"))
     return numbered.select("file_id", *fields, trip_id.alias("trip_id"))
 

@@ -138,12 +138,16 @@ def shareable_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = reload_latest_deliveries(spark, data_dir).drop("trip_id", "file_id").distinct()
     lon, lat = F.col("pickup_location.lon"), F.col("pickup_location.lat")
     seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("pickup_ts"))
-    known = F.coalesce(~((lon == 0) & (lat == 0)) & (F.abs(lon) <= 360) & (F.abs(lat) <= 360), F.lit(False))
+    known = F.coalesce(~((lon == 0) & (lat == 0)) & (F.abs(lon) < float("inf")) & (F.abs(lat) < float("inf")), F.lit(False))
     rides = trips.select("dropoff_hour", known.alias("known"), lon.alias("x"), lat.alias("y"), seconds.alias("t"))
     counts = rides.groupBy("dropoff_hour").agg(F.count(F.lit(1)).alias("rides"))
 
     side = SHARE_DEGREES * (1 + 1e-9)  # so that rounding never puts partners two cells apart
-    cells = {"cx": F.floor(F.col("x") / side), "cy": F.floor(F.col("y") / side), "ct": F.floor(F.col("t") / SHARE_SECONDS)}
+
+    def cell(c: str) -> Column:  # positions beyond any map share one, so that none passes 64 bits
+        return F.floor(F.greatest(F.lit(-1e15), F.least(F.lit(1e15), F.col(c) / side)))
+
+    cells = {"cx": cell("x"), "cy": cell("y"), "ct": F.floor(F.col("t") / SHARE_SECONDS)}
     # Rides that start at the same time and place and end in the same hour are told apart by their number alone.
     placed = rides.where("known").groupBy("dropoff_hour", "x", "y", "t").agg(F.count(F.lit(1)).alias("n")).withColumns(cells)
     extent = [F.max(c) - F.min(c) for c in ("x", "y", "t")]

@@ -1,19 +1,24 @@
-"""The trip store: a Parquet table partitioned by drop-off hour, replaced atomically.
+"""The trip store: a Parquet table partitioned by drop-off hour, replaced or added to atomically.
 
 Layout under a store root::
 
     loads/load=<id>/outcome=kept/dropoff_hour=H/part-*.parquet      stored trips
     loads/load=<id>/outcome=rejected/dropoff_hour=.../part-*.parquet quarantined lines
     loads/load=<id>/refused_files/                                   files with a foreign header
-    commits/<place>+<id>+<outputs>                                   empty marker per published load
+    commits/<place>+<id>+<outputs>[+adds=<name>]                     empty marker per published load
 
 One pass over the input writes both the trips and the rejected lines. A
 load becomes the store only when its commit record is written, after the
 data is complete, so a load that fails leaves the previous store whole and
 readable, and readers never see a half-written load. Finding the current
-load is a listing of the commit folder, not a Spark job. Superseded loads stay
+loads is a listing of the commit folder, not a Spark job. Superseded loads stay
 on disk until an operator removes them.
 
+A load either replaces the store or adds to it. What adds has a name, such as
+the batch of a stream, and is taken once under that name. The store is the
+last load that replaced it and all that was added since; :func:`compact` turns
+these into one load again.
+
 Within each hour partition rows are sorted by the Z-order key of their
 0.01-degree pickup cell, so the Parquet min/max statistics of
 ``pickup_location`` let region and box lookups skip distant row groups.
@@ -37,6 +42,8 @@ from tripscope.session import create_marker, list_names, path_exists
 
 
 OUTPUTS = ("kept", "rejected")
+REFUSED = "refused"
+_ADDS = "adds="
 
 
 @dataclass(frozen=True)
@@ -45,6 +52,10 @@ class Load:
     load_id: str
     #: What the load was published with, such as "kept"; unknown before that.
     outputs: tuple[str, ...] = ()
+    #: The name of what it adds to the store; None if it replaces the store.
+    adds: str | None = None
+    #: Its place in the order of publishing.
+    place: str = ""
 
     @property
     def path(self) -> str:
@@ -91,26 +102,40 @@ def write_load(classified: DataFrame, root: str, refused_files: DataFrame | None
     return load
 
 
-def publish(spark: SparkSession, load: Load) -> None:
-    """Make ``load`` the current store by writing its commit marker.
+def publish(spark: SparkSession, load: Load, adds: str | None = None) -> None:
+    """Make ``load`` the store, or add it to the store under the name ``adds``, by writing its commit marker.
 
     The marker is an empty file named after its place in the order of
     publishing, the load, and the outputs that it wrote, so that an output
     that goes missing later is noticed. The load published last is current,
     whichever was started first.
     """
-    place = max((int(n.split("+")[0]) for n in _markers(spark, load.root)), default=0) + 1
+    place = max((int(x.place.split(".")[0]) for x in published_loads(spark, load.root)), default=0) + 1
+    _mark(spark, load, f"{place:012d}", adds)
+
+
+def _mark(spark: SparkSession, load: Load, place: str, adds: str | None = None) -> None:
     written = [o for o in OUTPUTS if path_exists(spark, f"{load.path}/outcome={o}")]
-    create_marker(spark, f"{load.root}/commits/{'+'.join([f'{place:012d}', load.load_id, *written])}")
+    if path_exists(spark, load.refused_path):
+        written.append(REFUSED)
+    name = [f"{_ADDS}{adds}"] if adds is not None else []
+    create_marker(spark, f"{load.root}/commits/{'+'.join([place, load.load_id, *written, *name])}")
+
 
+def _load_of(root: str, marker: str) -> Load:
+    place, load_id, *rest = marker.split("+")
+    adds = next((x[len(_ADDS) :] for x in rest if x.startswith(_ADDS)), None)
+    return Load(root, load_id, tuple(x for x in rest if not x.startswith(_ADDS)), adds, place)
 
-def _markers(spark: SparkSession, root: str) -> list[str]:
-    return [n for n in list_names(spark, f"{root}/commits") if not n.startswith((".", "_"))]
+
+def has_rows(spark: SparkSession, load: Load) -> bool:
+    """Whether a written load holds any trip or rejected line (a look at its folders, no job)."""
+    return any(path_exists(spark, f"{load.path}/outcome={o}") for o in OUTPUTS)
 
 
 def published_loads(spark: SparkSession, root: str) -> list[Load]:
     """The loads published under ``root``, the latest last (a file listing, no job)."""
-    return [Load(root, load_id, tuple(outputs)) for _, load_id, *outputs in (n.split("+") for n in _markers(spark, root))]
+    return [_load_of(root, n) for n in list_names(spark, f"{root}/commits") if not n.startswith((".", "_"))]
 
 
 def current_load(spark: SparkSession, root: str) -> Load | None:
@@ -119,6 +144,35 @@ def current_load(spark: SparkSession, root: str) -> Load | None:
     return loads[-1] if loads else None
 
 
+def current_loads(spark: SparkSession, root: str) -> list[Load]:
+    """The loads that make up the store: the last one that replaced it, and those added since. Fails if there is none."""
+    loads = published_loads(spark, root)
+    if not loads:
+        raise FileNotFoundError(f"no trip store has been published under {root}")
+    replaced = max((i for i, x in enumerate(loads) if x.adds is None), default=0)
+    return loads[replaced:]
+
+
+def has_taken(spark: SparkSession, root: str, adds: str) -> bool:
+    """Whether something was added to the store under this name, however often the store was compacted or replaced since."""
+    return any(x.adds == adds for x in published_loads(spark, root))
+
+
+def compact(spark: SparkSession, root: str) -> Load:
+    """Write the store's loads as one, whose files are of a good size again; trips, ids and rejected lines stay the same.
+
+    The new load takes the place of the last one that it holds, so what is
+    added while this runs still follows it.
+    """
+    loads = current_loads(spark, root)
+    kept = _read_output(spark, loads, "kept", TRIP_WITH_FILE)
+    rejected = _read_output(spark, loads, "rejected", _RAW_REJECT)
+    rows = kept.withColumn("outcome", F.lit("kept")).unionByName(rejected.withColumn("outcome", F.lit("rejected")), allowMissingColumns=True)
+    merged = write_load(rows, root, read_refused(spark, root))
+    _mark(spark, merged, f"{loads[-1].place}.1")
+    return merged
+
+
 def empty_trips(spark: SparkSession) -> DataFrame:
     """A trip table with the declared schema and no rows."""
     return spark.createDataFrame([], TRIP)
@@ -134,54 +188,57 @@ def read_trips_at(spark: SparkSession, trips_path: str) -> DataFrame:
         raise
 
 
+_RAW_REJECT = T.StructType([*REJECT.fields[:2], *[T.StructField(f"raw_{c}", T.StringType()) for c in REJECT_RAW_COLUMNS]])
+_REFUSED_FILE = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("file_name", T.StringType()), T.StructField("header", T.StringType())])
+
+
+def _read_output(spark: SparkSession, loads: list[Load], output: str, schema: T.StructType) -> DataFrame:
+    """What some loads of one root wrote as ``output``, in a single scan; a load without it adds no rows, and one whose data is missing fails."""
+    folder = {REFUSED: "refused_files"}.get(output, f"outcome={output}")
+    paths = [f"{x.path}/{folder}" for x in loads if output in x.outputs]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
+    if len(paths) > 1:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField("load", T.StringType())])).option("basePath", f"{loads[0].root}/loads")
+    return reader.parquet(*paths).select(*schema.fieldNames())
+
+
 def read_trips(spark: SparkSession, root: str) -> DataFrame:
-    """The stored trips of the current load, typed by the declared schema.
+    """The stored trips, of the load that last replaced the store and of those added since.
 
-    A store whose last load kept no line reads as zero rows with the same
-    columns; one whose data has gone missing fails.
+    A store that holds no line reads as zero rows with the same columns; one
+    whose data has gone missing fails.
     """
-    load = current_load(spark, root)
-    if load is None:
-        raise FileNotFoundError(f"no trip store has been published under {root}")
-    if "kept" not in load.outputs:
-        return empty_trips(spark)
-    return spark.read.schema(TRIP).parquet(load.trips_path).select(*TRIP_COLUMNS)
+    return _read_output(spark, current_loads(spark, root), "kept", TRIP)
 
 
 def read_trips_of_loads(spark: SparkSession, loads: list[Load]) -> DataFrame:
     """Stored trips of several loads of one root (with ``file_id``) in a single scan."""
     if not loads:
         return spark.createDataFrame([], TRIP_WITH_FILE)
-    base = f"{loads[0].root}/loads"
-    schema = T.StructType(list(TRIP_WITH_FILE.fields) + [T.StructField("load", T.StringType())])
     wanted = {load.load_id for load in loads}
-    paths = [x.trips_path for x in published_loads(spark, loads[0].root) if x.load_id in wanted and "kept" in x.outputs]
-    if not paths:
-        return spark.createDataFrame([], TRIP_WITH_FILE)
-    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*TRIP_WITH_FILE.fieldNames())
+    return _read_output(spark, [x for x in published_loads(spark, loads[0].root) if x.load_id in wanted], "kept", TRIP_WITH_FILE)
+
+
+def read_rejects_of_loads(spark: SparkSession, loads: list[Load]) -> DataFrame:
+    """The quarantined lines of several published loads of one root."""
+    return _read_output(spark, loads, "rejected", _RAW_REJECT).toDF(*REJECT.fieldNames())
 
 
 def read_trips_with_file(spark: SparkSession, root: str) -> DataFrame:
     """Stored trips with the ``file_id`` of the delivery each came from."""
-    load = current_load(spark, root)
-    if load is None:
-        raise FileNotFoundError(f"no trip store has been published under {root}")
-    schema = TRIP_WITH_FILE
-    if "kept" not in load.outputs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(load.trips_path).select(*TRIP_COLUMNS, "file_id")
+    return _read_output(spark, current_loads(spark, root), "kept", TRIP_WITH_FILE)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantined lines of the current load."""
-    load = current_load(spark, root)
-    if load is None:
-        raise FileNotFoundError(f"no trip store has been published under {root}")
-    cols = ["file_id", "reason"] + [f"raw_{c}" for c in REJECT_RAW_COLUMNS]
-    schema = "file_id long, reason string, " + ", ".join(f"raw_{c} string" for c in REJECT_RAW_COLUMNS)
-    if "rejected" not in load.outputs:
-        return spark.createDataFrame([], REJECT)
-    return spark.read.schema(schema).parquet(load.rejects_path).select(*cols).toDF(*REJECT.fieldNames())
+    """The quarantined lines of the store's loads."""
+    return read_rejects_of_loads(spark, current_loads(spark, root))
+
+
+def read_refused(spark: SparkSession, root: str) -> DataFrame:
+    """The files that the store's loads refused for their header, each once: file_id, file_name (if known), header."""
+    return _read_output(spark, current_loads(spark, root), REFUSED, _REFUSED_FILE).distinct()
 
 
 def write_trips(df: DataFrame, path: str, *, by_hour: bool = True) -> None:

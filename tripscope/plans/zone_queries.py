@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tripscope.config import CELL_DEG, DEFAULT_BOROUGH, TOP_K
 from tripscope.functions.geometry import close_ring, within
-from tripscope.operators import rankings, spatial, zones
+from tripscope.operators import distance, rankings, spatial, zones
 from tripscope.operators.approx import fine_cell_index, raster_pairs
+from tripscope.operators.joins import broadcast_if_small
 from tripscope.plans import workspace
 from tripscope.schemas import ZONE
 from tripscope.session import completed_output, fingerprint, work_root
@@ -25,6 +26,8 @@ from tripscope.sources.tables import read_region_vertices, read_zone_documents
 # Bumped whenever the layout or meaning of a materialised zone table changes.
 TABLE_VERSION = 6
 ZONE_KEYS = ["zone_name", "borough"]
+# How far from a boundary the approximate counts can be wrong, in degrees.
+BOUNDARY_BAND = 0.001
 REGION_KEYS = ["region_id", "region_name"]
 
 
@@ -266,6 +269,34 @@ def approx_zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_all_zones(counts, zone_table(spark, data_dir).select("zone_name"), "pickups")
 
 
+def boundary_pickups(spark: SparkSession, data_dir: str, within: float = BOUNDARY_BAND) -> DataFrame:
+    """Per zone, the stored-trip pickups at most ``within`` degrees from its boundary, on either side.
+
+    That is the number of pickups which :func:`approx_zone_pickups` may put
+    on the wrong side. A pickup counts once for each zone part that it is near.
+    """
+    parts = spatial.parts_of(zone_table(spark, data_dir).select("zone_name", "geometry"), ["zone_name"])
+    trips = workspace.stored_trips(spark, data_dir).select("pickup_location")
+    pairs = distance.near_parts(trips, parts, ["zone_name"], within)
+    counts = pairs.groupBy("zone_name").agg(F.count(F.lit(1)).alias("boundary_pickups"))
+    return _with_all_zones(counts, zone_table(spark, data_dir).select("zone_name"), "boundary_pickups")
+
+
+def nearest_zones_of_unzoned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored trip picked up in no zone, with the nearest zone and its distance in degrees.
+
+    Each distinct position is looked up once. Both columns are null for a
+    pickup without a finite position, and where no zone has a geometry.
+    """
+    work_root(spark)  # names the checkpoint folder where the session has none yet
+    x, y = F.col("pickup_location.lon"), F.col("pickup_location.lat")
+    trips = unzoned_trips(spark, data_dir).select("trip_id", x.alias("x"), y.alias("y"))
+    finite = (F.abs("x") < float("inf")) & (F.abs("y") < float("inf"))
+    parts = spatial.parts_of(zone_table(spark, data_dir).select("zone_name", "geometry"), ["zone_name"])
+    found = distance.nearest_zones(trips.where(finite).select("x", "y").distinct(), distance.boundary_edges(parts, ["zone_name"]))
+    return trips.join(broadcast_if_small(found), ["x", "y"], "left").select("trip_id", "zone_name", "distance_deg")
+
+
 # ---------------------------------------------------------------- analysis regions
 
 
