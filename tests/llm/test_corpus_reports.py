@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tripscope.llm import chat_format, collocations, source_divergence
+import corpus_pipeline
+from tripscope.llm import chat_format, collocations, repeated_passages, source_divergence
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 COLUMNS = "doc_id long, text string, lang string, source string, term string, n long, phrase string, part int"
@@ -147,3 +148,14 @@ def test_turn_rows_with_nulls_and_repeats(spark):
     got = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat_format.formatted_digests(spark.createDataFrame(rows, schema)).collect()}
     assert got == {1: (3, 0), None: (1, 0)}
     assert chat_format.formatted_digests(spark.createDataFrame([], schema)).isEmpty()
+
+
+def test_a_cut_passage_leaves_the_rest_of_the_text_as_it_was(spark):
+    passage = " ".join(f"word{i}" for i in range(25))
+    code = "def f(x):\n    return x + 1\n\n\n# été\t end"
+    texts = [passage, f"  {code}\n{passage}\n\n{code}\r\n", f" \n{passage}", f"{passage} \tand  so\n", None, " \n", code]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, kept_text string")
+    got = {r.doc_id: r.kept_text for r in repeated_passages.remove_repeats(docs).collect()}
+    assert got == {0: None, 1: f"  {code}\n{code}\r\n", 2: "", 3: "and  so\n", 4: None, 5: None, 6: None}
+    stage = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert stage == {0: passage, 1: f"  {code}\n{code}\r\n", 3: "and  so\n", 4: None, 5: " \n", 6: code}

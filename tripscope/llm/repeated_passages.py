@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.llm import tables
-from tripscope.llm.text import Words, among, covered, inside, mixed, range_sums, repeated, slices, split_words, stable_hashes, window_hashes
+from tripscope.llm.text import Words, among, covered, inside, mixed, range_sums, repeated, slices, split_words, stable_hashes, window_hashes, without_words
 
 WINDOW = 20
 ROUNDS = 3
@@ -170,7 +170,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column("digest"),
                 pa.array(range_sums(gone, words.offsets)),
                 pa.array([hashlib.sha256(x).hexdigest() for x in kept]),
-                pa.array([x.decode() for x in kept]),
+                without_words(batch.column("text"), words, gone),
             ],
             ["digest", "n_removed", "kept_sha256", "kept_text"],
         )
@@ -181,8 +181,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     A word is removed if a window of twenty words that covers it also starts
     earlier, in a document with a smaller id or further up in its own.
-    ``kept_text`` holds the words that are left, with a space between; it is
-    null where nothing is removed, and the text stays as it is. Null ids
+    ``kept_text`` is the text without the removed words and the white space
+    after each, all else as it was. It is null where nothing is removed. Null ids
     come first. Texts that share an id come in an order of their own, and
     rows that repeat both are one document. Null and short texts lose nothing.
     """

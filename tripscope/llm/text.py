@@ -49,6 +49,31 @@ def range_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+def without_words(texts: pa.Array, words: Words, gone: np.ndarray) -> pa.Array:
+    """The texts without the words marked in ``gone`` and the white space after each; all else stays as it is.
+
+    A text that loses all its words is empty.
+    """
+    data, ends = characters(texts)
+    own = words.text_of_word()
+    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    begins = ~blank
+    begins[1:] &= blank[:-1]
+    first = ends[:-1][np.diff(ends) > 0]
+    begins[first] = ~blank[first]
+    # From a word's first byte on, its own mark holds; a text's leading blanks go if all of its words do.
+    mark = np.zeros(len(data), bool)
+    at = np.flatnonzero(begins)
+    bounds = np.append(at, len(data))
+    mark[at[0] if len(at) else len(data) :] = np.repeat(gone, np.diff(bounds))
+    nothing_left = np.bincount(own, ~gone, len(ends) - 1) == 0
+    leading = np.where(words.counts > 0, np.append(at, len(data))[np.minimum(words.offsets[:-1], len(at))], ends[1:])
+    for i in range(len(ends) - 1):
+        mark[ends[i] : leading[i]] = nothing_left[i] and words.counts[i] > 0
+    kept = np.concatenate([[0], np.cumsum(~mark)])[ends]
+    return pa.Array.from_buffers(pa.string(), len(ends) - 1, [None, pa.py_buffer(kept.astype(np.int32)), pa.py_buffer(data[~mark])])
+
+
 def split_words(texts: pa.Array) -> Words:
     """The words of each text; a null text has none."""
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
