@@ -19,9 +19,6 @@ _TIME_PATTERN = (
 )
 
 
-# What Java's number literals have and numbers in text don't: a type letter after the last digit, or an x.
-_JAVA_LITERAL = r"[0-9.][dDfF]|[xX]"
-
 # Characters treated as surrounding white space.
 _WHITESPACE = " \t\n\r\f\u000b"
 
@@ -43,9 +40,12 @@ def parse_double(c: Column) -> Column:
     """Text to double, or null. Accepts decimal and exponent notation, NaN and Infinity.
 
     Spark's cast also reads Java's literals, such as '12.5d' and '0x1p3'. These
-    are not numbers here.
+    are not numbers here: an x or a d never is part of one, and an f only of
+    Infinity. Plain searches are several times as fast as a pattern.
     """
-    return F.when(~c.rlike(_JAVA_LITERAL), c.try_cast("double"))
+    literal = c.contains("d") | c.contains("D") | c.contains("x") | c.contains("X")
+    literal = literal | ((c.contains("f") | c.contains("F")) & ~c.rlike("(?i)inf"))
+    return F.when(~literal, c.try_cast("double"))
 
 
 def parse_timestamp(c: Column, *, stripped: bool = False) -> Column:
