@@ -75,6 +75,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     fs.create(hpath, False).close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself, with all that is in it."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder`` (empty when it does not exist)."""
     fs, hpath = _hadoop_path(spark, folder)
