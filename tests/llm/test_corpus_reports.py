@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tripscope.llm import chat_format, collocations, repeated_passages, source_divergence
+from tripscope.llm import chat_format, collocations, jaccard_join, repeated_passages, source_divergence
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 COLUMNS = "doc_id long, text string, lang string, source string, term string, n long, phrase string, part int"
@@ -159,3 +159,26 @@ def test_a_cut_passage_leaves_the_rest_of_the_text_as_it_was(spark):
     assert got == {0: None, 1: f"  {code}\n{code}\r\n", 2: "", 3: "and  so\n", 4: None, 5: None, 6: None}
     stage = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
     assert stage == {0: passage, 1: f"  {code}\n{code}\r\n", 3: "and  so\n", 4: None, 5: " \n", 6: code}
+
+
+def test_near_copies_that_just_miss_the_limit_are_hardly_compared(spark, monkeypatch):
+    rng = random.Random(1)
+    texts = []
+    for _ in range(150):
+        words = [f"w{i}" for i in range(120)]
+        for _ in range(rng.choice([1, 2, 3, 4, 5, 6])):
+            words[rng.randrange(120)] = f"x{rng.randrange(30)}"
+        texts.append(words)
+    sets = [{tuple(w[k : k + 5]) for k in range(116)} for w in texts]
+    want = list(range(150))
+    for _ in want:
+        for a in range(150):
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    want[a] = want[b] = min(want[a], want[b])
+    compared, compare = [], jaccard_join.verified
+    monkeypatch.setattr(jaccard_join, "verified", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_sets(docs).collect()}
+    assert got == dict(enumerate(want))
+    assert sum(compared) < 150 * 149 / 2 / 10

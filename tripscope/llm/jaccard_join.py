@@ -5,7 +5,8 @@ its first n-grams as it takes for each similar pair to meet. An index entry
 knows its position in its set. Entries that come too late for the sets to
 still be similar are skipped, as are pairs of sets whose answer already
 follows from others: sets that are linked with the same set are in one
-component, and need not be compared.
+component, and need not be compared. Pairs that are left have sketches, which
+tell most of those apart that just miss the limit.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ MIN_PERCENT = 75
 COMMON = 100_000
 #: Rounds in which each set meets one other, before all pairs that are still open do.
 ROUNDS = 2
+#: Longs in the sketch of a set, by which pairs are turned down before their sets are compared.
+SKETCH = 16
 #: Parts into which the sets to be compared with one set are dealt.
 SALTS = 16
 
@@ -111,6 +114,30 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)) & ((100 + percent) * left >= percent * (size_a + size_b))
 
 
+def sketches(texts: DataFrame) -> DataFrame:
+    """For each node its set in ``SKETCH`` longs, s0, s1 and so on: each n-gram turns over one of their bits.
+
+    N-grams that two sets share turn over the same bits in both. So the
+    sketches differ in as many bits as the sets in n-grams at most.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            odd = [np.bincount((mixed(s) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1 for s in shingle_sets(batch.column("text"))]
+            bits = np.packbits(np.array(odd, np.uint8), axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("node"), *[pa.array(bits[:, k]) for k in range(SKETCH)]], ["node", *[f"s{k}" for k in range(SKETCH)]])
+
+    return texts.select("node", "text").mapInArrow(sketch, "node long, " + ", ".join(f"s{k} long" for k in range(SKETCH)))
+
+
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can still be similar by the bits in which their sketches differ."""
+    differ = F.lit(0)
+    for k in range(SKETCH):
+        differ = differ + F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}")))
+    return (100 + percent) * differ <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
 def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose similarity is reached; ``texts`` has a text for each node.
 
@@ -155,6 +182,11 @@ def similar_sets(docs: DataFrame, percent: int = MIN_PERCENT, doc_id: str = "doc
     component even where ids are null or shared by unlike texts, and null for
     a text without words. Other columns of ``docs`` are ignored.
     """
+    with tables.scope(docs.sparkSession):
+        return tables.kept(_similar_sets(docs, percent, doc_id, text), "similar-sets", lasts=True)
+
+
+def _similar_sets(docs: DataFrame, percent: int, doc_id: str, text: str) -> DataFrame:
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text"))
     read = tables.kept(
         rows.mapInArrow(_describe, "doc_id long, text_hash long, n_shingles long, node long, common array<struct<shingle: long, n: long>>"), "shingle-sets"
@@ -178,13 +210,18 @@ def similar_sets(docs: DataFrame, percent: int = MIN_PERCENT, doc_id: str = "doc
             break
         if turn < ROUNDS:
             # In each list every set meets the first one; it is then compared with the one it met most often.
-            first = F.min(F.struct(F.xxhash64("part", F.lit(turn)).alias("order"), "node", "part", "size", "position")).over(Window.partitionBy("shingle"))
-            met = left.select(F.struct("node", "part", "size", "position").alias("y"), first.alias("x")).where("x.part != y.part").where(_may_link("x", "y", percent))
+            # That is one with many lists, since its own n-grams are those of the group and few are changes: what links with any links mostly with it.
+            counted = left.withColumn("lists", F.count(F.lit(1)).over(Window.partitionBy("node")))
+            order = F.struct((-F.col("lists")).alias("order"), F.xxhash64("part", F.lit(turn)).alias("then"), "node", "part", "size", "position")
+            first = F.min(order).over(Window.partitionBy("shingle"))
+            met = counted.select(F.struct("node", "part", "size", "position").alias("y"), first.alias("x")).where("x.part != y.part").where(_may_link("x", "y", percent))
             times = met.groupBy(F.col("y.node").alias("b"), F.col("x.node").alias("a")).count()
             pairs = times.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
         else:
+            sketched = tables.kept(sketches(texts.join(left.select("node").distinct(), "node", "left_semi")), "sketches")
+            left = tables.kept(left.join(sketched, "node"), "sketched-index")
             x, y = left.alias("x"), left.alias("y")
-            open_pair = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") < F.col("y.part")) & _may_link("x", "y", percent)
+            open_pair = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") < F.col("y.part")) & _may_link("x", "y", percent) & _alike("x", "y", percent)
             pairs = x.join(y, open_pair).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
         links = verified(pairs.select("a", "b"), texts, percent)
         found = tables.kept(roots(links if found is None else links.union(found)), "set-roots")

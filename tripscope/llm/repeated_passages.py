@@ -186,6 +186,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     come first. Texts that share an id come in an order of their own, and
     rows that repeat both are one document. Null and short texts lose nothing.
     """
+    with tables.scope(docs.sparkSession):
+        return tables.kept(_remove_repeats(docs, doc_id, text), "without-repeats", lasts=True)
+
+
+def _remove_repeats(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     read = tables.kept(
         rows.select("doc_id", "text_hash", "text").mapInArrow(

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripscope.session import work_root
+from tripscope.session import remove_folder, work_root
+
+#: For each scope that is open, the folders of the tables written in it.
+_SCOPES: list[list[str]] = []
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -15,15 +20,35 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Tables that :func:`kept` writes inside are removed at the end, but for those that are to last.
+
+    What is returned from inside has to be a lasting table, and not to read the others.
+    """
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.remove(made)
+        for path in made:
+            remove_folder(spark, path)
+
+
+def kept(df: DataFrame, name: str, *, lasts: bool = False) -> DataFrame:
     """``df`` written once to a new folder in the shared work folder, and read from there.
 
     Later steps then neither repeat its work nor depend on the executor
     that did it. The folder stays until the operator of the cluster clears
-    the work folder, since results that are read later need it.
+    the work folder, since results that are read later need it; inside a
+    :func:`scope` it goes with that, or with the one around it if it ``lasts``.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+    around = _SCOPES[: len(_SCOPES) - lasts]
+    if around:
+        around[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
