@@ -30,7 +30,7 @@ COMMON = 100_000
 #: Rounds in which each set meets one other, before all pairs that are still open do.
 ROUNDS = 2
 #: Longs in the sketch of a set, by which pairs are turned down before their sets are compared.
-SKETCH = 16
+SKETCH = 8
 #: Parts into which the sets to be compared with one set are dealt.
 SALTS = 16
 
@@ -196,7 +196,8 @@ def _similar_sets(docs: DataFrame, percent: int, doc_id: str, text: str) -> Data
     order = np.argsort(common)
     entries = index_entries(rows, common[order], often["n"].to_numpy()[order], percent)
     # Dealt out by n-gram once, for leaving out copies as well as for finding the n-grams of several sets.
-    entries = tables.kept(_open(entries.repartition("shingle").distinct().withColumn("part", F.col("node"))), "index")
+    entries = _open(entries.repartition("shingle").distinct().withColumn("part", F.col("node")))
+    entries = tables.kept(entries.withColumn("lists", F.count(F.lit(1)).over(Window.partitionBy("node")).cast("int")), "index")
 
     source = read.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
     needed = entries.select("node").distinct().join(source, "node").select("node", "first.*").withColumnsRenamed({"doc_id": "first_id", "text_hash": "first_hash"})
@@ -211,15 +212,14 @@ def _similar_sets(docs: DataFrame, percent: int, doc_id: str, text: str) -> Data
         if turn < ROUNDS:
             # In each list every set meets the first one; it is then compared with the one it met most often.
             # That is one with many lists, since its own n-grams are those of the group and few are changes: what links with any links mostly with it.
-            counted = left.withColumn("lists", F.count(F.lit(1)).over(Window.partitionBy("node")))
             order = F.struct((-F.col("lists")).alias("order"), F.xxhash64("part", F.lit(turn)).alias("then"), "node", "part", "size", "position")
             first = F.min(order).over(Window.partitionBy("shingle"))
-            met = counted.select(F.struct("node", "part", "size", "position").alias("y"), first.alias("x")).where("x.part != y.part").where(_may_link("x", "y", percent))
+            met = left.select(F.struct("node", "part", "size", "position").alias("y"), first.alias("x")).where("x.part != y.part").where(_may_link("x", "y", percent))
             times = met.groupBy(F.col("y.node").alias("b"), F.col("x.node").alias("a")).count()
             pairs = times.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
         else:
             sketched = tables.kept(sketches(texts.join(left.select("node").distinct(), "node", "left_semi")), "sketches")
-            left = tables.kept(left.join(sketched, "node"), "sketched-index")
+            left = tables.kept(left.drop("lists").join(sketched, "node"), "sketched-index")
             x, y = left.alias("x"), left.alias("y")
             open_pair = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") < F.col("y.part")) & _may_link("x", "y", percent) & _alike("x", "y", percent)
             pairs = x.join(y, open_pair).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
