@@ -11,7 +11,7 @@ objects as their JSON text, so codes such as ``"013"`` keep their zeros.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.config import DEFAULT_BOROUGH
@@ -156,3 +156,24 @@ def catalogue_issues(features: DataFrame) -> DataFrame:
         F.when(F.col("properties")["BoroName"].isNull(), F.lit("missing_borough")),
     )
     return flagged.select("doc_id", "feature_pos", F.explode(F.filter(issues, lambda i: i.isNotNull())).alias("issue"))
+
+
+def zone_versions(features: DataFrame, documents: DataFrame) -> DataFrame:
+    """Features with the time in which they are the valid version of their zone: valid_from inclusive, valid_to exclusive.
+
+    Versions of a zone are features of the same NTAName, in the order of
+    publication, then of document and position. The first version also holds
+    for all time before it and has no ``valid_from``; the last has no
+    ``valid_to``. Versions replaced at the time of their own publication, and
+    features without a name, are left out. Documents without a time of
+    publication come before all others.
+    """
+    published = documents.select("doc_id", F.col("published_at").cast("timestamp_ntz").alias("published"))
+    name = F.col("properties")["NTAName"]
+    named = features.where(name.isNotNull()).withColumn("zone_name", name).join(published, "doc_id")
+    last = named.groupBy("zone_name", "published").agg(
+        F.max_by(F.struct("doc_id", "feature_pos", "geometry_type", "coordinates_json"), F.struct("doc_id", "feature_pos")).alias("version")
+    )
+    in_order = Window.partitionBy("zone_name").orderBy(F.col("published").asc_nulls_first())
+    since = F.when(F.row_number().over(in_order) > 1, F.col("published"))
+    return last.select("zone_name", since.alias("valid_from"), F.lead("published").over(in_order).alias("valid_to"), "version.*")
