@@ -31,8 +31,8 @@ COMMON = 100_000
 ROUNDS = 2
 #: Longs in the sketch of a set, by which pairs are turned down before their sets are compared.
 SKETCH = 8
-#: Parts into which the sets to be compared with one set are dealt.
-SALTS = 16
+#: About as many sets are compared with one set in one task; where there are more, several tasks read that set.
+PART = 256
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -143,10 +143,12 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
     Set ``a`` is read once for all the sets that it is compared with in one part, and these stream past it.
     """
-    salted = pairs.withColumn("salt", F.pmod("b", F.lit(SALTS)).cast("int"))
-    text = texts.select(F.col("node").alias("b"), "text")
-    first = salted.select("a", "salt").distinct().withColumn("b", F.col("a")).join(text, "b").select("a", "salt", F.lit(0).alias("turn"), "b", "text")
-    others = salted.join(text, "b").select("a", "salt", F.lit(1).alias("turn"), "b", "text")
+    pairs = tables.kept(pairs.select("a", "b"), "pairs")  # its size is known then, and a small one spares dealing out all texts
+    parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
+    salted = pairs.join(parts, "a").select("a", F.pmod("b", "parts").alias("salt"), "b")
+    first = salted.select("a", "salt").distinct().select("a", "salt", F.lit(0).alias("turn"), F.col("a").alias("b"))
+    wanted = first.union(salted.select("a", "salt", F.lit(1), "b"))
+    dealt = wanted.join(texts.select(F.col("node").alias("b"), "text"), "b").select("a", "salt", "turn", "b", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, known = None, np.zeros(0, np.uint64)
@@ -162,7 +164,7 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                     linked.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in linked], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return first.union(others).repartition("a", "salt").sortWithinPartitions("a", "salt", "turn").mapInArrow(compare, "a long, b long")
+    return dealt.repartition("a", "salt").sortWithinPartitions("a", "salt", "turn").mapInArrow(compare, "a long, b long")
 
 
 def _open(entries: DataFrame) -> DataFrame:
@@ -223,7 +225,7 @@ def _similar_sets(docs: DataFrame, percent: int, doc_id: str, text: str) -> Data
             x, y = left.alias("x"), left.alias("y")
             open_pair = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") < F.col("y.part")) & _may_link("x", "y", percent) & _alike("x", "y", percent)
             pairs = x.join(y, open_pair).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-        links = verified(pairs.select("a", "b"), texts, percent)
+        links = verified(pairs, texts, percent)
         found = tables.kept(roots(links if found is None else links.union(found)), "set-roots")
         if turn < ROUNDS:
             parts = entries.drop("part").join(found, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
