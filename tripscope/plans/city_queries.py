@@ -35,7 +35,7 @@ PREDICT_FROM = "2016-11-01 00:00:00"
 UNKNOWN_DURATION = 600.0
 
 
-def _current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the latest delivery of each file name, without files of another layout."""
     return valid_lines(workspace.raw_lines(spark, data_dir), latest_deliveries(workspace.delivered_files(spark, data_dir)))
 
@@ -69,18 +69,19 @@ def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def readable_amount(name: str) -> Column:
+    """The amount of money in a text field, null where it can't be read to the cent."""
+    text = strip(F.col(name))
+    return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("decimal(14,2)"))
+
+
 def monthly_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takings per pickup month and payment type, exact to the cent.
 
     A line counts as a trip only when all four amounts can be read; others
     are counted as unreadable. Missing months and payment types are "unknown".
     """
-
-    def amount(name: str) -> Column:
-        text = strip(F.col(name))
-        return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("decimal(14,2)"))
-
-    lines = _current_lines(spark, data_dir)
+    lines = current_lines(spark, data_dir)
     paid = F.coalesce(F.nullif(strip(F.col("payment_type")), F.lit("")), F.lit("unknown"))
     month = F.substring(parse_timestamp(F.col("tpep_pickup_datetime")).cast("string"), 1, 7)
     once = lines.select(
@@ -88,7 +89,7 @@ def monthly_fares(spark: SparkSession, data_dir: str) -> DataFrame:
         line_digest(lines).alias("line"),
         F.coalesce(month, F.lit("unknown")).alias("month"),
         paid.alias("payment_type"),
-        *[amount(field).alias(name) for name, field in AMOUNTS.items()],
+        *[readable_amount(field).alias(name) for name, field in AMOUNTS.items()],
     ).distinct()
     readable = F.lit(True)
     for name in AMOUNTS:
@@ -109,7 +110,7 @@ def daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     they are put in order, so a date has at most 86,400 rows however many
     trips it has.
     """
-    lines = _current_lines(spark, data_dir)
+    lines = current_lines(spark, data_dir)
     once = lines.select("file_id", line_digest(lines).alias("line"), *USED_FIELDS).distinct()
     trips = trip_ops.type_trips(once).where("dropoff_ts > pickup_ts").select("pickup_ts", "dropoff_ts")
     last = F.to_date(F.col("dropoff_ts") - F.expr("INTERVAL 1 SECOND"))

@@ -58,6 +58,30 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def field_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivered file writes each field: the formats that occur, their lines, and whether they are new.
+
+    A format is the value with each run of digits as "9" and each run of
+    letters A to Z as "a"; a null's is "null". It is new in the first file,
+    by time of receipt, that has it in that field. Lines are counted before
+    they are shuffled, so what is compared across files is one row per file,
+    field and format.
+    """
+    lines = workspace.raw_lines(spark, data_dir)
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in STANDARD_COLUMNS])
+    written = F.regexp_replace(F.regexp_replace("value", "[0-9]+", "9"), "[A-Za-z]+", "a")
+    counts = (
+        lines.select("file_id", F.inline(fields))
+        .groupBy("file_id", "field", F.coalesce(written, F.lit("null")).alias("format"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    files = workspace.delivered_files(spark, data_dir).select("file_id", "received_at")
+    first = F.min(F.struct("received_at", "file_id")).over(Window.partitionBy("field", "format"))
+    return counts.join(broadcast_if_small(files), "file_id").select(
+        "file_id", "field", "format", "lines", (first["file_id"] == F.col("file_id")).alias("is_new")
+    )
+
+
 def delivery_pairs(files: DataFrame) -> DataFrame:
     """Consecutive deliveries of each file name, ordered by (received_at, file_id)."""
     w = Window.partitionBy("file_name").orderBy("received_at", "file_id")
