@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tripscope.session import remove_folder, work_root
 
+#: Whether Spark removes a query's shuffle files when it ends, and not only when it next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: For each scope that is open, the folders of the tables written in it.
 _SCOPES: list[list[str]] = []
 
@@ -40,7 +43,7 @@ def kept(df: DataFrame, name: str, *, lasts: bool = False) -> DataFrame:
     """``df`` written once to a new folder in the shared work folder, and read from there.
 
     Later steps then neither repeat its work nor depend on the executor
-    that did it. The folder stays until the operator of the cluster clears
+    that did it, and its shuffle files go at once. The folder stays until the operator of the cluster clears
     the work folder, since results that are read later need it; inside a
     :func:`scope` it goes with that, or with the one around it if it ``lasts``.
     """
@@ -49,7 +52,12 @@ def kept(df: DataFrame, name: str, *, lasts: bool = False) -> DataFrame:
     around = _SCOPES[: len(_SCOPES) - lasts]
     if around:
         around[-1].append(path)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
