@@ -187,6 +187,22 @@ def test_license_notices_tell_families_versions_and_full_texts_apart(spark):
         assert [name] in texts and all(name in x for x in texts)
 
 
+def test_licences_stated_on_a_line_of_their_own(spark):
+    want = {
+        "# SPDX-License-Identifier: MIT\nimport os": {("MIT line", 0)},
+        "two words\n// SPDX-License-Identifier: (MIT OR ISC)\r\nint x;": {("MIT line", 2), ("ISC line", 2)},
+        "name: x\nLicense: Apache 2.0\n": {("Apache-2.0 line", 2)},
+        '{\n  "license": "MIT",\n}': {("MIT line", 0)},
+        "MIT License\n\nCopyright": {("MIT line", 0)},
+        "The MIT License is short.\nMIT\nLicense: see below\nA driving license": set(),
+        "": set(),
+    }
+    rows = [*enumerate(want), (90, None), (0, next(iter(want)))]
+    got = license_scan.stated_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [{(r.notice, r.first_word) for r in got if r.doc_id == i} for i in range(len(want))] == list(want.values())
+    assert sum(r.doc_id == 0 for r in got) == 2 and all(r.containment == 1 and r.n_windows == 1 for r in got)
+
+
 def test_language_posteriors_do_not_depend_on_the_blocks():
     rng = np.random.default_rng(1)
     emissions, transitions = rng.normal(size=(130, 3)), rng.normal(size=(3, 3))

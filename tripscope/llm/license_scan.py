@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm import tables
-from tripscope.llm.license_wordings import wordings
+from tripscope.llm.license_wordings import short_names, wordings
 
 SHINGLE = 5
 MIN_CONTAINMENT = 0.75
@@ -27,6 +27,10 @@ SHORT = 4 * SHINGLE
 WORST_SIMILARITY = 1 / 3
 RETRIEVAL_PROBABILITY = 0.998
 
+#: Lines that state a licence: a tag or field with its name or an expression of names, and a heading that is a name.
+STATED = r"(?im)^[^\w\r\n]*(?:SPDX-License-Identifier|licen[cs]e)[\"' \t]*[:=][^\r\n]*"
+HEADING = r"(?im)^[^\w\r\n]*\w[\w .,/-]{0,60} licen[cs]e[^\w\r\n]*$"  # no name is longer
+
 #: Headers and grants that are looked for besides the names, GNU headers and full texts of ``license_wordings``.
 NOTICES = {
     "Apache-2.0 header": (
@@ -95,6 +99,37 @@ def _best_in_place(matches: Column) -> Column:
     return F.filter(matches, lambda m: ~beaten(m))
 
 
+def stated_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Licences named on a line of their own, such as ``SPDX-License-Identifier: MIT``; rows as :func:`license_notices` has them.
+
+    These names are too short for shingles, so the whole line has to say
+    nothing else. ``n_windows`` counts the different lines that name the licence.
+    """
+    names = F.broadcast(docs.sparkSession.createDataFrame(short_names(), "notice string, name string"))
+    body = F.col("_text")
+    lines = F.array_distinct(F.concat(F.regexp_extract_all(body, F.lit(STATED), F.lit(0)), F.regexp_extract_all(body, F.lit(HEADING), F.lit(0))))
+
+    def plain(value: Column) -> Column:
+        return F.trim(F.regexp_replace(F.lower(value), "[^a-z0-9]+", " "))
+
+    def words_before(line: Column) -> Column:
+        before = plain(F.substring(body, F.lit(1), F.position(line, body) - 1))
+        return F.when(before == "", 0).otherwise(F.size(F.split(before, " ")))
+
+    stated = F.regexp_replace("line", r"(?i)^[^\w]*(?:SPDX-License-Identifier|licen[cs]e)[\"' \t]*[:=]", "")
+    return (
+        docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("_text"))
+        .where(body.rlike("(?i)licen[cs]e"))
+        .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.inline(F.transform(lines, lambda x: F.struct(x.alias("line"), words_before(x).alias("at")))))
+        .select("row", "doc_id", "line", "at", F.explode(F.split(stated, r"[()]|\b(?:OR|AND|WITH)\b")).alias("name"))
+        .withColumn("name", plain(F.col("name")))
+        .join(names, "name")
+        .groupBy("row", "doc_id", "notice")
+        .agg(F.lit(1.0).alias("containment"), F.min("at").alias("first_word"), F.count_distinct("line").alias("n_windows"))
+        .drop("row")
+    )
+
+
 def license_notices(
     docs: DataFrame, notices: dict[str, str] | None = None, doc_id: str = "doc_id", text: str = "text", containment: float = MIN_CONTAINMENT
 ) -> DataFrame:
@@ -105,7 +140,8 @@ def license_notices(
     earlier word when the window reaches over the start of the notice).
     Documents without a notice, and null, empty or very short texts, have no
     row. Repeated rows of ``docs`` each get their own. ``notices`` replaces
-    the wordings that are looked for.
+    the wordings that are looked for, and the :func:`stated_licenses`, which
+    are otherwise returned too.
     """
     spark = docs.sparkSession
     bands = notice_bands(spark, list((notices or NOTICES).items()) + ([] if notices else wordings())).collect()  # wordings times bands
@@ -155,7 +191,7 @@ def license_notices(
             (F.col("begin") + F.element_at("places", -1) + (SHINGLE - 1)).alias("last"),
         ).alias("match"))
     )
-    return (
+    found = (
         matches.groupBy("row", "doc_id")
         .agg(F.collect_set("match").alias("matches"))
         .select("row", "doc_id", F.explode(_best_in_place(F.col("matches"))).alias("match"))
@@ -164,6 +200,7 @@ def license_notices(
         .agg(F.max("share").alias("containment"), F.min("begin").alias("first_word"), F.count_distinct("begin").alias("n_windows"))
         .drop("row")
     )
+    return found if notices else found.unionByName(stated_licenses(docs, doc_id, text))
 
 
 def documents_license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,15 @@ def _names() -> dict[str, list[str]]:
     return names
 
 
+def short_names() -> list[tuple[str, str]]:
+    """(notice, name) for names too short to be looked for in running text, as lower-case words; they count on lines of their own."""
+    found = set()
+    for notice, names in _names().items():
+        licence = notice.removesuffix(" short")
+        found |= {(f"{licence} line", " ".join(_words(name))) for name in [licence, *names] if len(_words(name)) < MIN_WORDS}
+    return sorted(found)
+
+
 def _headers() -> list[tuple[str, str]]:
     """What the GNU and Mozilla licences ask to be put at the head of a file."""
     found = [("MPL-2.0 header", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
