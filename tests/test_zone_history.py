@@ -70,6 +70,19 @@ def test_totals_equal_a_recount_after_each_delivery(spark, tmp_path):
     assert {tuple(r) for r in zone_history.zone_totals_per_load(spark, folder).collect()} == {*states[-1], ("west", 0, 0, 0), ("none", 0, 0, 0)}
 
 
+def test_a_new_file_is_added_without_the_rows_of_other_files(spark, tmp_path):
+    files = [(i, f"{i}.csv", STANDARD_HEADER, dt.datetime(2016, 2, i)) for i in (1, 2)]
+    folder = write_tables(spark, files, [(i, line(pickup_longitude="-73.99", pickup_latitude="40.71", passenger_count=str(i))) for i in (1, 2)])
+    write_zones(spark, folder, [(1, dt.datetime(2016, 2, 1), [square("west", -74.00)])])
+    store = ZoneTotals(spark, str(tmp_path))
+    delivered, raw, cells = workspace.delivered_files(spark, folder), workspace.raw_lines(spark, folder), zone_candidates(spark, folder)
+    store.deliver(raw, delivered.where("file_id = 1"), cells, ZONE_KEYS)
+    for part in tmp_path.glob("parts/*/*.parquet"):
+        part.write_bytes(b"made unreadable for this test")
+    store.deliver(raw, delivered.where("file_id = 2"), cells, ZONE_KEYS)
+    assert {tuple(r) for r in store.read().collect()} == {("west", 2, 3, 1)}
+
+
 @pytest.mark.parametrize("factor", [1, 1000])
 def test_importance_solves_its_equations(spark, tmp_path, factor):
     flows = [("a", "a", 5), ("a", "b", 1), ("b", "c", 7), ("c", "a", 2), ("c", "sink", 2), ("lonely", "a", 1), ("x", "y", 3), ("y", "x", 1)]
