@@ -182,3 +182,21 @@ def test_near_copies_that_just_miss_the_limit_are_hardly_compared(spark, monkeyp
     got = {r.doc_id: r.component_id for r in jaccard_join.similar_sets(docs).collect()}
     assert got == dict(enumerate(want))
     assert sum(compared) < 150 * 149 / 2 / 10
+
+
+def test_long_sets_with_little_in_common_are_not_compared(spark, monkeypatch):
+    passage = [f"shared{k}" for k in range(60)]
+    rows = [(i, " ".join([*passage, *[f"w{i}x{k}" for k in range(2000)]])) for i in range(8)]
+    rows.append((8, rows[0][1] + " more"))
+    compared, compare = [], jaccard_join.verified
+    monkeypatch.setattr(jaccard_join, "verified", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(9, "doc_id")
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_sets(docs).collect()}
+    assert got == {i: i % 8 for i in range(9)}
+    assert sum(compared) == 1
+
+
+def test_only_texts_in_pairs_are_dealt_out(spark):
+    texts = spark.createDataFrame([(k, f"text {k}") for k in (-5, 1, 2, 3, 70)], "node long, text string")
+    pairs = spark.createDataFrame([(-5, 2), (2, 70)], "a long, b long")
+    assert {r.node for r in jaccard_join.texts_of(pairs, texts).collect()} == {-5, 2, 70}

@@ -6,7 +6,8 @@ knows its position in its set. Entries that come too late for the sets to
 still be similar are skipped, as are pairs of sets whose answer already
 follows from others: sets that are linked with the same set are in one
 component, and need not be compared. Pairs that are left have sketches, which
-tell most of those apart that just miss the limit.
+tell most of those apart that just miss the limit. Only texts in pairs that
+pass are dealt out and compared.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm import tables
 from tripscope.llm.components import component_ids, roots
+from tripscope.llm.key_filter import key_filter, may_be_in
 from tripscope.llm.text import among, mixed, slices, split_words, stable_hashes, window_hashes
 
 SHINGLE = 5
@@ -29,7 +31,7 @@ MIN_PERCENT = 75
 COMMON = 100_000
 #: Rounds in which each set meets one other, before all pairs that are still open do.
 ROUNDS = 2
-#: Longs in the sketch of a set, by which pairs are turned down before their sets are compared.
+#: Longs in the short sketches of sets, by which pairs are turned down while they are found.
 SKETCH = 8
 #: About as many sets are compared with one set in one task; where there are more, several tasks read that set.
 PART = 256
@@ -115,19 +117,54 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 
 def sketches(texts: DataFrame) -> DataFrame:
-    """For each node its set in ``SKETCH`` longs, s0, s1 and so on: each n-gram turns over one of their bits.
+    """For each node the size of its set, and its sketch: each n-gram turns over one of its ``bits``, which are as many as the n-grams at least.
 
     N-grams that two sets share turn over the same bits in both. So the
-    sketches differ in as many bits as the sets in n-grams at most.
+    sketches differ in as many bits as the sets in n-grams at most. That also
+    holds for sketches folded to one length, as all are in s0, s1 and so on.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            odd = [np.bincount((mixed(s) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1 for s in shingle_sets(batch.column("text"))]
-            bits = np.packbits(np.array(odd, np.uint8), axis=1).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), *[pa.array(bits[:, k]) for k in range(SKETCH)]], ["node", *[f"s{k}" for k in range(SKETCH)]])
+            sets = shingle_sets(batch.column("text"))
+            bits = [_bits(s) for s in sets]
+            short = np.array([_folded(x, SKETCH) for x in bits]).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), pa.array([len(s) for s in sets], pa.int32()), pa.array([x.tobytes() for x in bits], pa.binary()),
+                 *[pa.array(short[:, k]) for k in range(SKETCH)]],
+                ["node", "size", "bits", *[f"s{k}" for k in range(SKETCH)]],
+            )
+
+    return texts.select("node", "text").mapInArrow(sketch, "node long, size int, bits binary, " + ", ".join(f"s{k} long" for k in range(SKETCH)))
+
+
+def _bits(shingles: np.ndarray) -> np.ndarray:
+    """The sketch of a set; its length is a power of two, so that a longer one folds to a shorter."""
+    n = max(64 * SKETCH, 1 << len(shingles).bit_length())
+    odd = np.bincount((mixed(shingles) % np.uint64(n)).astype(np.int64), minlength=n) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def _folded(bits: np.ndarray, longs: int) -> np.ndarray:
+    return np.bitwise_xor.reduce(bits.reshape(-1, longs), axis=0)
+
 
-    return texts.select("node", "text").mapInArrow(sketch, "node long, " + ", ".join(f"s{k} long" for k in range(SKETCH)))
+def still_open(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that can be similar by their whole sketches, which also tell long sets apart."""
+
+    @F.arrow_udf("boolean")
+    def alike(bits_a: pa.Array, bits_b: pa.Array, sizes: pa.Array) -> pa.Array:
+        out = []
+        for x, y, size in zip(bits_a.to_pylist(), bits_b.to_pylist(), sizes.to_pylist(), strict=True):
+            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            longs = min(len(x), len(y))
+            differ = int(np.bitwise_count(_folded(x, longs) ^ _folded(y, longs)).sum())
+            out.append((100 + percent) * differ <= (100 - percent) * size)
+        return pa.array(out, pa.bool_())
+
+    for x in "ab":
+        pairs = pairs.join(sketched.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}")), x)
+    return pairs.where(alike("bits_a", "bits_b", F.col("size_a") + F.col("size_b"))).select("a", "b")
 
 
 def _alike(a: str, b: str, percent: int) -> Column:
@@ -138,17 +175,26 @@ def _alike(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * differ <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
+def texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose node is in a pair (a, b), and a few others where there are very many pairs.
+
+    The others are left out where they lie, so a join with the pairs deals out few texts.
+    """
+    chosen = key_filter(pairs.select(F.explode(F.array("a", "b")).alias("key")))
+    return texts.where(may_be_in(chosen)("node"))
+
+
 def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose similarity is reached; ``texts`` has a text for each node.
 
     Set ``a`` is read once for all the sets that it is compared with in one part, and these stream past it.
     """
-    pairs = tables.kept(pairs.select("a", "b"), "pairs")  # its size is known then, and a small one spares dealing out all texts
+    pairs = tables.kept(pairs.select("a", "b"), "pairs")
     parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
     salted = pairs.join(parts, "a").select("a", F.pmod("b", "parts").alias("salt"), "b")
     first = salted.select("a", "salt").distinct().select("a", "salt", F.lit(0).alias("turn"), F.col("a").alias("b"))
     wanted = first.union(salted.select("a", "salt", F.lit(1), "b"))
-    dealt = wanted.join(texts.select(F.col("node").alias("b"), "text"), "b").select("a", "salt", "turn", "b", "text")
+    dealt = wanted.join(texts_of(pairs, texts).select(F.col("node").alias("b"), "text"), "b").select("a", "salt", "turn", "b", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, known = None, np.zeros(0, np.uint64)
@@ -207,6 +253,8 @@ def _similar_sets(docs: DataFrame, percent: int, doc_id: str, text: str) -> Data
         rows.join(needed, (F.col("text_hash") == F.col("first_hash")) & F.col("doc_id").eqNullSafe(F.col("first_id"))).select("node", "text"), "set-texts"
     )
 
+    sketched = tables.kept(sketches(texts), "sketches")
+
     found, left = None, entries
     for turn in range(ROUNDS + 1):
         if left.isEmpty():
@@ -220,12 +268,11 @@ def _similar_sets(docs: DataFrame, percent: int, doc_id: str, text: str) -> Data
             times = met.groupBy(F.col("y.node").alias("b"), F.col("x.node").alias("a")).count()
             pairs = times.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
         else:
-            sketched = tables.kept(sketches(texts.join(left.select("node").distinct(), "node", "left_semi")), "sketches")
-            left = tables.kept(left.drop("lists").join(sketched, "node"), "sketched-index")
+            left = tables.kept(left.drop("lists").join(sketched.drop("size", "bits"), "node"), "sketched-index")
             x, y = left.alias("x"), left.alias("y")
             open_pair = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") < F.col("y.part")) & _may_link("x", "y", percent) & _alike("x", "y", percent)
             pairs = x.join(y, open_pair).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-        links = verified(pairs, texts, percent)
+        links = verified(still_open(pairs, sketched, percent), texts, percent)
         found = tables.kept(roots(links if found is None else links.union(found)), "set-roots")
         if turn < ROUNDS:
             parts = entries.drop("part").join(found, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
