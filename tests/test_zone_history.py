@@ -182,3 +182,13 @@ def test_counts_are_published_once_and_late_trips_listed(spark, tmp_path, batche
     assert [r["file_id"] for r in final_counts.late_trips(spark, root).collect()] == [5]
     with pytest.raises(ValueError, match="ended"):
         final_counts.count_batch(rows, number + 1, root)
+
+
+def test_a_micro_batch_of_final_counts_is_read_for_its_files_and_for_its_trips_only(spark, tmp_path):
+    announced = [(i, f"{i}.csv", dt.datetime(2016, 2, i), False, STANDARD_HEADER) for i in (1, 2, 3)]
+    announced.append((1, "1.csv", dt.datetime(2016, 2, 1), True, STANDARD_HEADER))
+    rows = spark.createDataFrame(announced, "file_id long, file_name string, received_at timestamp_ntz, is_line boolean, header string")
+    rows.write.parquet(f"{tmp_path}/arrivals/1")
+    query = final_counts.start_final_counts(spark, f"{tmp_path}/arrivals", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2 * len(announced)
