@@ -34,6 +34,7 @@ from tripscope.llm import (
     repeated_passages,
     token_matrices,
 )
+from tripscope.llm import text as corpus_text
 from tripscope.llm.text import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -349,3 +350,12 @@ def test_encoding_word_by_word_equals_the_library_on_odd_texts():
     found = related_packing.WordEncoder(path).encode(split_words(pa.array(texts)), related_packing.END)
     for text, ids in zip(texts, found, strict=True):
         assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, related_packing.END], ascii(text)
+
+
+def test_a_task_returns_its_memory_when_it_is_over(monkeypatch):
+    done = []
+    monkeypatch.setattr(corpus_text, "release_memory", lambda: done.append(1))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text_hash": [1, 2], "text": ["a b " * 20, None]})
+    for n, task in enumerate((repeated_passages._read, jaccard_join._describe), 1):
+        assert sum(x.num_rows for x in task(iter([batch]))) == 2
+        assert len(done) == n

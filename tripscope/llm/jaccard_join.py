@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tripscope.llm import tables
 from tripscope.llm.components import component_ids, roots
 from tripscope.llm.key_filter import key_filter, may_be_in
-from tripscope.llm.text import among, mixed, slices, split_words, stable_hashes, window_hashes
+from tripscope.llm.text import among, mixed, releasing, slices, split_words, stable_hashes, window_hashes
 
 SHINGLE = 5
 MIN_PERCENT = 75
@@ -60,6 +60,7 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total]))[0].view(np.int64))
 
 
+@releasing
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's set, and the n-grams that several texts of the same batch have, with their number."""
     entry = pa.struct([("shingle", pa.int64()), ("n", pa.int64())])
@@ -80,6 +81,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def index_entries(rows: DataFrame, common: np.ndarray, counts: np.ndarray, percent: int) -> DataFrame:
     """(shingle, node, size, position) for the first n-grams of every set; ``common`` is sorted and goes last, by ``counts``."""
 
+    @releasing
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in slices(batches):
@@ -124,6 +126,7 @@ def sketches(texts: DataFrame) -> DataFrame:
     holds for sketches folded to one length, as all are in s0, s1 and so on.
     """
 
+    @releasing
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"))
@@ -196,6 +199,7 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     wanted = first.union(salted.select("a", "salt", F.lit(1), "b"))
     dealt = wanted.join(texts_of(pairs, texts).select(F.col("node").alias("b"), "text"), "b").select("a", "salt", "turn", "b", "text")
 
+    @releasing
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, known = None, np.zeros(0, np.uint64)
         for batch in slices(batches):

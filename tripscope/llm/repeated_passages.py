@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.llm import tables
-from tripscope.llm.text import Words, among, covered, inside, mixed, range_sums, repeated, slices, split_words, stable_hashes, window_hashes, without_words
+from tripscope.llm.text import Words, among, covered, inside, mixed, range_sums, releasing, repeated, slices, split_words, stable_hashes, window_hashes, without_words
 
 WINDOW = 20
 ROUNDS = 3
 #: Words on each side that settle a cut, and words between cuts at most.
 REACH = 1 << (ROUNDS - 1)
+#: Texts that are looked at together: arrays over their words take some fifteen times as much memory.
+SLICE_BYTES = 2 << 20
 NOTHING = hashlib.sha256(b"").hexdigest()
 TOP = np.uint64(2**64 - 1)
 
@@ -94,9 +96,10 @@ def windows(words: Words, hashes: np.ndarray) -> Windows:
     return Windows(starts, text[starts], names, keys, repeated(_keys(around[at], text[at + REACH]), of=keys))
 
 
+@releasing
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's word count, digests, and the names of the cuts that stand for its windows."""
-    for batch in slices(batches):
+    for batch in slices(batches, most=SLICE_BYTES):
         words = split_words(batch.column("text"))
         hashes = stable_hashes(words.distinct)
         found = windows(words, hashes)
@@ -129,9 +132,10 @@ def _joined(words: Words, i: int, keep: np.ndarray | None = None) -> bytes:
     return b" ".join(words.distinct.cast(pa.binary()).take(pa.array(codes)).to_pylist())
 
 
+@releasing
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows whose cut is shared with another text or recurs in their own: text, start in it, and hash."""
-    for batch in slices(batches):
+    for batch in slices(batches, most=SLICE_BYTES):
         words = split_words(batch.column("text"))
         hashes = stable_hashes(words.distinct)
         seen = windows(words, hashes)
@@ -155,9 +159,10 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+@releasing
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without the words of its repeated windows."""
-    for batch in slices(batches):
+    for batch in slices(batches, most=SLICE_BYTES):
         words = split_words(batch.column("text"))
         starts = batch.column("starts")
         at = starts.flatten().to_numpy() + np.repeat(words.offsets[:-1], np.diff(starts.offsets.to_numpy()))
